@@ -168,3 +168,30 @@ def gel_grain_expression(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFram
     return gel_grain_rows(src, rules).select(
         "_assay_key", "_gellane_key", "_emapa_term_key", "_stage_key", "expressed", "strength"
     )
+
+
+def _grain_sql(body: str) -> str:
+    from anlage.operators.sql import over_summary
+
+    return over_summary(body)
+
+
+INSITU_GRAIN_EXPRESSION_SQL = _grain_sql("""
+SELECT _assay_key, _specimen_key, _emapa_term_key, _stage_key, _celltype_term_key, expressed, strength
+FROM s WHERE _specimen_key IS NOT NULL
+""")
+
+INSITU_GRAIN_NOTES_SQL = _grain_sql("""
+SELECT _specimen_key, _emapa_term_key, _stage_key, _celltype_term_key, resultnote
+FROM s WHERE _specimen_key IS NOT NULL
+""")
+
+GEL_GRAIN_EXPRESSION_SQL = _grain_sql("""
+SELECT _assay_key, _gellane_key, _emapa_term_key, _stage_key, expressed, strength
+FROM s WHERE _gellane_key IS NOT NULL
+""")
+
+INSITU_GRAIN_EXPRESSION_KEY_RANGE_SQL = _grain_sql("""
+SELECT _assay_key, _specimen_key, _emapa_term_key, _stage_key, _celltype_term_key, expressed, strength
+FROM s WHERE _specimen_key IS NOT NULL AND _assay_key >= 1000000 AND _assay_key < 1001000
+""")

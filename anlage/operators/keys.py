@@ -1,12 +1,13 @@
 """Gap-free surrogate keys over a total order, without a single-task sort.
 
-Rows are range-partitioned on the complete (unique) ordering, so a hot
-bucket, assay or sample is spread over many tasks like any other key range.
-Each partition is sorted, rows take their position within the partition, and
-a prefix sum over the per-partition counts turns positions into global keys.
-The partitioned, positioned rows are checkpointed to the session's reliable
-checkpoint folder first: both the counts and the keys then read the same
-frozen partitioning, and the lineage above is cut.
+The rows are first written once to a scratch table in the session's shared
+checkpoint folder, so the plan above them runs once (the range sampler and
+the shuffle both read the table) and its lineage is cut. That table is
+range-partitioned on the complete (unique) ordering: a hot bucket, assay or
+sample spreads over many tasks like any other key range. Each partition is
+sorted and rows take their position within it. The positioned rows are
+written too, so the per-partition counts and the keyed rows read one frozen
+partitioning; a prefix sum over the counts turns positions into keys.
 """
 
 from __future__ import annotations
@@ -14,12 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anlage.session import checkpoint_root
+from anlage.session import scratch_path
 
 _PART = "_key_part"
 _POS = "_key_pos"
 
 
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch table under the checkpoint folder and
+    read it back: the lineage is cut and the plan above runs once."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def dense_keys(
     df: DataFrame,
     order: list[Column | str],
@@ -32,20 +41,20 @@ def dense_keys(
     ``order`` must be a total order (unique per row) for the keys to be
     reproducible. ``start`` may be a scalar column, e.g. the highest kept
     key plus one. ``partitions`` defaults to the session's shuffle width;
-    the prefix sum runs over that many count rows.
+    the prefix sum runs over that many count rows, the only data that meets
+    in one task.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     width = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = stage_table(df, "dense-keys")
     pid = F.spark_partition_id().cast("long")
-    positioned = (
-        df.repartitionByRange(width, *order)
+    positioned = stage_table(
+        staged.repartitionByRange(width, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, pid)
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(pid, 33))
-        .checkpoint(eager=True)
+        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(pid, 33)),
+        "dense-keys-positioned",
     )
-    # One row per partition: the only data that meets in a single task.
     counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_key_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anlage.functions.columns import is_true, trimmed_note, usable_pane
-from anlage.operators.joins import broadcast_if_small
 from anlage.rules import DEFAULT_RULES, Rules
 from anlage.sources.catalog import Sources
 
-# voc_term and gxd_assaytype are fixed vocabularies; this bounds their broadcast.
-VOCABULARY_ROW_LIMIT = 100_000
+# Join strategy is left to the planner: the fixed vocabularies (voc_term,
+# gxd_assaytype) are broadcast by their file statistics, and adaptive
+# execution re-plans the growing tables from their measured sizes and splits
+# skewed partitions (hot genotypes, structures) at run time.
 
 
 def strength_terms(src: Sources) -> DataFrame:
@@ -25,21 +26,19 @@ def strength_terms(src: Sources) -> DataFrame:
     terms = src.voc_term.where(F.col("_term_key").isNotNull()).select(
         F.col("_term_key").alias("_strength_key"), F.col("term").alias("strength")
     )
-    return broadcast_if_small(terms, VOCABULARY_ROW_LIMIT)
+    return terms
 
 
 def assay_types(src: Sources) -> DataFrame:
     """Assay type key -> name and gel flag."""
-    types = src.gxd_assaytype.select("_assaytype_key", "assaytype", "isgelassay")
-    return broadcast_if_small(types, VOCABULARY_ROW_LIMIT)
+    return src.gxd_assaytype.select("_assaytype_key", "assaytype", "isgelassay")
 
 
 def sample_control_keys(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Gel control keys whose term is exactly the sample-lane term."""
-    keys = src.voc_term.where(F.col("term") == F.lit(rules.sample_lane_control)).select(
+    return src.voc_term.where(F.col("term") == F.lit(rules.sample_lane_control)).select(
         F.col("_term_key").alias("_gelcontrol_key")
     )
-    return broadcast_if_small(keys, VOCABULARY_ROW_LIMIT)
 
 
 def sample_lanes(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -77,12 +76,10 @@ def with_driver_flag(samples: DataFrame, src: Sources, rules: Rules = DEFAULT_RU
     """Add boolean ``has_driver`` to rows carrying ``_genotype_key``.
 
     A left join to the distinct driver genotypes, so it never fans out. The
-    driver set is broadcast when its size allows; otherwise the shuffle join
-    relies on adaptive skew splitting for hot genotypes such as -1.
+    driver set is broadcast when its measured size allows; otherwise the
+    shuffle join relies on adaptive skew splitting for hot genotypes.
     """
-    drivers = broadcast_if_small(
-        driver_genotypes(src, rules).withColumn("_driver", F.lit(True))
-    )
+    drivers = driver_genotypes(src, rules).withColumn("_driver", F.lit(True))
     return samples.join(drivers, "_genotype_key", "left").select(
         *[F.col(c) for c in samples.columns], is_true(F.col("_driver")).alias("has_driver")
     )
@@ -105,9 +102,7 @@ def restrict(src: Sources, keys: DataFrame | None = None, key_range: tuple[int,
             gxd_gellane=src.gxd_gellane.where(pred),
         )
     if keys is not None:
-        wanted = broadcast_if_small(
-            keys.select("_assay_key").where(F.col("_assay_key").isNotNull()).distinct()
-        )
+        wanted = keys.select("_assay_key").where(F.col("_assay_key").isNotNull()).distinct()
         return src.with_tables(
             gxd_assay=src.gxd_assay.join(wanted, "_assay_key", "left_semi"),
             gxd_specimen=src.gxd_specimen.join(wanted, "_assay_key", "left_semi"),
@@ -258,10 +253,7 @@ def result_cell_types(src: Sources) -> DataFrame:
         .where(F.col("_celltype_term_key").isNotNull())
         .distinct()
     )
-    terms = broadcast_if_small(
-        src.voc_term.select(F.col("_term_key").alias("_celltype_term_key"), F.col("term").alias("celltype")),
-        VOCABULARY_ROW_LIMIT,
-    )
+    terms = src.voc_term.select(F.col("_term_key").alias("_celltype_term_key"), F.col("term").alias("celltype"))
     return pairs.join(terms, "_celltype_term_key", "left").select(
         "_result_key", "_celltype_term_key", "celltype"
     )
@@ -285,10 +277,67 @@ def result_image_panes(src: Sources) -> DataFrame:
 
 def assay_reporter_gene(src: Sources) -> DataFrame:
     """Each assay with its reporter gene term (NULL when absent or unknown)."""
-    terms = broadcast_if_small(
-        src.voc_term.select(F.col("_term_key").alias("_reportergene_key"), F.col("term").alias("reportergene")),
-        VOCABULARY_ROW_LIMIT,
-    )
+    terms = src.voc_term.select(F.col("_term_key").alias("_reportergene_key"), F.col("term").alias("reportergene"))
     return src.gxd_assay.select("_assay_key", "_reportergene_key").join(
         terms, "_reportergene_key", "left"
     ).select("_assay_key", "_reportergene_key", "reportergene")
+
+
+PANE_USABLE_IMAGE_SQL = """
+SELECT _imagepane_key,
+       CAST(CASE WHEN _imagepane_key <> 0 AND _image_key <> 0 AND xdim <> 0 THEN 1 ELSE 0 END AS INTEGER) AS usable
+FROM img_imagepane
+"""
+
+RESULT_CELL_TYPES_SQL = """
+SELECT DISTINCT r._result_key, r.c AS _celltype_term_key, t.term AS celltype
+FROM (SELECT _result_key, unnest(celltype_keys) AS c FROM gxd_insituresult) r
+LEFT JOIN voc_term t ON t._term_key = r.c
+WHERE r.c IS NOT NULL
+"""
+
+RESULT_IMAGE_PANES_SQL = """
+SELECT DISTINCT r._result_key, r.p AS _imagepane_key, ip._image_key, ip.xdim,
+       CAST(CASE WHEN ip._imagepane_key IS NOT NULL AND ip._imagepane_key <> 0 AND ip._image_key <> 0
+                      AND ip.xdim <> 0 THEN 1 ELSE 0 END AS INTEGER) AS usable
+FROM (SELECT _result_key, unnest(imagepane_keys) AS p FROM gxd_insituresult) r
+LEFT JOIN img_imagepane ip ON ip._imagepane_key = r.p
+WHERE r.p IS NOT NULL
+"""
+
+ASSAY_REPORTER_GENE_SQL = """
+SELECT a._assay_key, a._reportergene_key, t.term AS reportergene
+FROM gxd_assay a LEFT JOIN voc_term t ON t._term_key = a._reportergene_key
+"""
+
+INSITU_OBSERVATION_EXTRACT_SQL = """
+SELECT a._assay_key, a._refs_key, a._assaytype_key, a._marker_key, sp._specimen_key, sp._genotype_key,
+       r._result_key, t.term AS strength, NULLIF(trim(r.resultnote, ' '), '') AS resultnote,
+       l._emapa_term_key, l._stage_key, c.ct AS _celltype_term_key, p.pane AS _imagepane_key,
+       ip._image_key, ip.xdim, sp.age, sp.agemin, sp.agemax,
+       EXISTS (SELECT 1 FROM gxd_allelegenotype g WHERE g._genotype_key = sp._genotype_key
+               AND list_contains(g.relationship_category_keys, 1006)) AS has_driver
+FROM gxd_insituresult r
+JOIN voc_term t ON t._term_key = r._strength_key
+JOIN gxd_specimen sp ON sp._specimen_key = r._specimen_key
+JOIN gxd_assay a ON a._assay_key = sp._assay_key
+JOIN gxd_isresultstructure l ON l._result_key = r._result_key,
+LATERAL (SELECT unnest(CASE WHEN r.imagepane_keys IS NULL OR len(r.imagepane_keys) = 0
+                            THEN [NULL::BIGINT] ELSE r.imagepane_keys END) AS pane) p,
+LATERAL (SELECT unnest(CASE WHEN r.celltype_keys IS NULL OR len(r.celltype_keys) = 0
+                            THEN [NULL::BIGINT] ELSE r.celltype_keys END) AS ct) c
+LEFT JOIN img_imagepane ip ON ip._imagepane_key = p.pane
+"""
+
+GEL_OBSERVATION_EXTRACT_SQL = """
+SELECT a._assay_key, a._refs_key, a._assaytype_key, a._marker_key, gl._gellane_key, gl._genotype_key,
+       b._gelband_key, t.term AS strength, l._emapa_term_key, l._stage_key, a._imagepane_key,
+       ip._image_key, ip.xdim, gl.age, gl.agemin, gl.agemax
+FROM gxd_gellane gl
+JOIN gxd_assay a ON a._assay_key = gl._assay_key
+JOIN gxd_gellanestructure l ON l._gellane_key = gl._gellane_key
+JOIN gxd_gelband b ON b._gellane_key = gl._gellane_key
+JOIN voc_term t ON t._term_key = b._strength_key
+LEFT JOIN img_imagepane ip ON ip._imagepane_key = a._imagepane_key
+WHERE gl._gelcontrol_key IN (SELECT _term_key FROM voc_term WHERE term = 'No')
+"""

@@ -183,3 +183,48 @@ def build_summary(
 ) -> DataFrame:
     """The full expression summary: both branches for every assay, keyed 1..N."""
     return number_rows(summary_rows(src, rules, run_date), rules)
+
+
+def assay_has_image(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per summarized assay: the gel and in-situ image flags and the decided one."""
+    rows = grain_rows(src, rules).join(src.gxd_assay.select("_assay_key"), "_assay_key", "left_semi")
+    return assay_image_flags(rows, src)
+
+
+ASSAY_BRANCH_ROUTING_SQL = """
+SELECT k._assay_key, CAST(CASE WHEN a._assay_key IS NULL THEN 0 ELSE 1 END AS INTEGER) AS known,
+       CASE WHEN coalesce(t.isgelassay, 0) <> 0 THEN 'gel' ELSE 'insitu' END AS branch
+FROM (SELECT DISTINCT _assay_key FROM assay_changes WHERE _assay_key IS NOT NULL) k
+LEFT JOIN gxd_assay a ON a._assay_key = k._assay_key
+LEFT JOIN gxd_assaytype t ON t._assaytype_key = a._assaytype_key
+"""
+
+
+def _assay_has_image_sql() -> str:
+    from anlage.operators.sql import over_summary
+
+    return over_summary("""
+SELECT x._assay_key,
+       CASE WHEN x.gel_rows > 0 THEN
+            CASE WHEN p._imagepane_key IS NOT NULL AND p._imagepane_key <> 0 AND p._image_key <> 0
+                      AND p.xdim <> 0 THEN 1 ELSE 0 END END AS gel_flag,
+       CASE WHEN x.insitu_rows > 0 THEN
+            CASE WHEN EXISTS (
+                SELECT 1 FROM gxd_specimen sp
+                JOIN gxd_insituresult r ON r._specimen_key = sp._specimen_key
+                JOIN voc_term t ON t._term_key = r._strength_key
+                WHERE sp._assay_key = x._assay_key
+                  AND EXISTS (SELECT 1 FROM gxd_isresultstructure l WHERE l._result_key = r._result_key)
+                  AND EXISTS (SELECT 1 FROM img_imagepane ip
+                              WHERE list_contains(r.imagepane_keys, ip._imagepane_key)
+                                AND ip._imagepane_key <> 0 AND ip._image_key <> 0 AND ip.xdim <> 0))
+                 THEN 1 ELSE 0 END END AS insitu_flag,
+       x.hasimage
+FROM (SELECT _assay_key, count(_specimen_key) AS insitu_rows, count(_gellane_key) AS gel_rows,
+             max(hasimage) AS hasimage FROM s GROUP BY _assay_key) x
+JOIN gxd_assay a ON a._assay_key = x._assay_key
+LEFT JOIN img_imagepane p ON p._imagepane_key = a._imagepane_key
+""")
+
+
+ASSAY_HAS_IMAGE_SQL = _assay_has_image_sql()
