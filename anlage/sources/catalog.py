@@ -56,3 +56,16 @@ def load_sources(spark: SparkSession, root: str) -> Sources:
 def from_frames(frames: dict[str, DataFrame]) -> Sources:
     """Wrap already-built DataFrames, e.g. temp views or a JDBC read."""
     return Sources(**{name: frames[name] for name in Sources.names()})
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """A path the file stream source accepts for one table: the table's
+    folder, or a one-file pattern when the table is a single file."""
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path
+    head, _, leaf = path.rpartition("/")
+    return f"{head}/[{leaf[0]}]{leaf[1:]}"
