@@ -43,7 +43,8 @@ class _Files:
         p = self._path(path)
         if not self.fs.exists(p):
             return []
-        return [s.getPath().getName() for s in self.fs.listStatus(p)]
+        names = [s.getPath().getName() for s in self.fs.listStatus(p)]
+        return [n for n in names if not n.startswith(".")]
 
     def write_atomic(self, path: str, text: str) -> None:
         """Write ``text`` to a temporary file beside ``path``, then rename it.
