@@ -35,6 +35,7 @@ def dense_keys(
     key: str = "_expression_key",
     start: int | Column = 1,
     partitions: int | None = None,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Add ``key`` numbering the rows ``start, start+1, ...`` in ``order``.
 
@@ -42,11 +43,12 @@ def dense_keys(
     reproducible. ``start`` may be a scalar column, e.g. the highest kept
     key plus one. ``partitions`` defaults to the session's shuffle width;
     the prefix sum runs over that many count rows, the only data that meets
-    in one task.
+    in one task. Pass ``stage_input=False`` when ``df`` is already a cheap
+    read of stored rows.
     """
     spark = df.sparkSession
     width = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = stage_table(df, "dense-keys")
+    staged = stage_table(df, "dense-keys") if stage_input else df
     pid = F.spark_partition_id().cast("long")
     positioned = stage_table(
         staged.repartitionByRange(width, *order)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from anlage.functions.columns import assay_bucket, is_for_gxd, is_recombinase, missing_age_as
 from anlage.operators.grains import GEL_BRANCH, INSITU_BRANCH, gel_grain_rows, insitu_grain_rows
-from anlage.operators.keys import dense_keys
+from anlage.operators.keys import dense_keys, stage_table
 from anlage.operators.observations import assay_panes, assay_types
 from anlage.rules import DEFAULT_RULES, Rules
 from anlage.sources.catalog import Sources
@@ -93,17 +93,22 @@ def grain_rows(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def assay_image_flags(rows: DataFrame, src: Sources) -> DataFrame:
     """Per assay with rows: the gel flag (its own pane is usable), the in-situ
     flag (a contributing result lists a usable pane) and the decided
-    ``hasimage`` - the gel flag when the assay has gel rows, else in-situ."""
+    ``hasimage`` - the gel flag when the assay has gel rows, else in-situ.
+
+    ``rows`` are grain rows; a pane flag column ``pane_usable`` is joined
+    from ``src`` unless the rows already carry it.
+    """
+    if "pane_usable" not in rows.columns:
+        rows = rows.join(assay_panes(src).select("_assay_key", "pane_usable"), "_assay_key", "left")
     per_assay = rows.groupBy("_assay_key").agg(
         F.max(F.when(F.col("_branch") == GEL_BRANCH, F.lit(1))).alias("_has_gel"),
-        F.max(F.when(F.col("_branch") == INSITU_BRANCH, F.lit(1))).alias("_has_insitu"),
         F.max(F.when(F.col("_branch") == INSITU_BRANCH, F.coalesce(F.col("_imaged"), F.lit(0)))).alias(
             "insitu_flag"
         ),
+        F.max("pane_usable").alias("pane_usable"),
     )
-    flags = per_assay.join(assay_panes(src).select("_assay_key", "pane_usable"), "_assay_key", "left")
     gel_flag = F.when(F.col("_has_gel") == 1, F.coalesce(F.col("pane_usable"), F.lit(0)))
-    return flags.select(
+    return per_assay.select(
         "_assay_key",
         gel_flag.cast("int").alias("gel_flag"),
         F.col("insitu_flag").cast("int").alias("insitu_flag"),
@@ -136,14 +141,20 @@ def summary_rows(
     ``routing`` (``_assay_key, _branch``) keeps only the named branch of each
     listed assay, as a refresh does; the image flag then comes from that
     branch alone.
+
+    The grain rows, with their assay's attributes, are written once to a
+    scratch table under the checkpoint folder: the per-assay image flags and
+    the rows themselves both read it, so the joins over the large source
+    tables run once, and the lineage is cut before numbering.
     """
     rows = grain_rows(src, rules)
     if routing is not None:
         rows = rows.join(routing.select("_assay_key", "_branch"), ["_assay_key", "_branch"], "left_semi")
     assays = src.gxd_assay.select("_assay_key", "_refs_key", "_assaytype_key", "_marker_key").join(
-        assay_image_flags(rows, src).select("_assay_key", "hasimage"), "_assay_key"
+        assay_panes(src).select("_assay_key", "pane_usable"), "_assay_key", "left"
     )
-    joined = rows.join(assays, "_assay_key")
+    staged = stage_table(rows.join(assays, "_assay_key"), "summary-rows")
+    joined = staged.join(assay_image_flags(staged, src).select("_assay_key", "hasimage"), "_assay_key")
     stamp = run_date_column(run_date)
     is_specimen = F.col("_branch") == INSITU_BRANCH
     return joined.select(
@@ -173,8 +184,12 @@ def summary_rows(
 
 
 def number_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES, start: int | Column = 1) -> DataFrame:
-    """Key summary rows from ``start`` in the numbering order; drops ``_branch``."""
-    keyed = dense_keys(rows, summary_order(rules), key="_expression_key", start=start)
+    """Key summary rows from ``start`` in the numbering order; drops ``_branch``.
+
+    ``rows`` come from ``summary_rows`` or a stored copy of them, so they are
+    cheap to read twice and numbering does not stage them again.
+    """
+    keyed = dense_keys(rows, summary_order(rules), key="_expression_key", start=start, stage_input=False)
     return keyed.select(*SUMMARY_COLUMNS)
 
 
@@ -228,3 +243,15 @@ LEFT JOIN img_imagepane p ON p._imagepane_key = a._imagepane_key
 
 
 ASSAY_HAS_IMAGE_SQL = _assay_has_image_sql()
+
+
+def summary_without_keys(
+    src: Sources, rules: Rules = DEFAULT_RULES, run_date: dt.date | None = None
+) -> DataFrame:
+    """The summary's columns with ``_expression_key`` left NULL.
+
+    For reports that never read the key: they skip the numbering pass (its
+    staging writes and range shuffle) and read the same rows otherwise.
+    """
+    rows = summary_rows(src, rules, run_date)
+    return rows.select(F.lit(None).cast("long").alias("_expression_key"), *SUMMARY_COLUMNS[1:])

@@ -22,49 +22,55 @@ NOTE_WORD = "probe"
 
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed summary, for reports that read ``_expression_key``."""
     return summary.build_summary(load_sources(spark, root))
 
 
+def _rows(spark: SparkSession, root: str) -> DataFrame:
+    """The summary without keys, for reports that never read them."""
+    return summary.summary_without_keys(load_sources(spark, root))
+
+
 def marker_structure_expression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_structure_expression(_summary(spark, root))
+    return reports.marker_structure_expression(_rows(spark, root))
 
 
 def marker_stage_expression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_stage_expression(_summary(spark, root))
+    return reports.marker_stage_expression(_rows(spark, root))
 
 
 def structure_stage_gene_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.structure_stage_gene_counts(_summary(spark, root))
+    return reports.structure_stage_gene_counts(_rows(spark, root))
 
 
 def structure_stage_gene_counts_approx(spark: SparkSession, root: str) -> DataFrame:
-    return reports.structure_stage_gene_counts_approx(_summary(spark, root))
+    return reports.structure_stage_gene_counts_approx(_rows(spark, root))
 
 
 def reference_expression_summary(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
-    return reports.reference_expression_summary(summary.build_summary(src), src)
+    return reports.reference_expression_summary(summary.summary_without_keys(src), src)
 
 
 def assay_type_breakdown(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
-    return reports.assay_type_breakdown(summary.build_summary(src), src)
+    return reports.assay_type_breakdown(summary.summary_without_keys(src), src)
 
 
 def expression_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.expression_conflicts(_summary(spark, root))
+    return reports.expression_conflicts(_rows(spark, root))
 
 
 def marker_earliest_expression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_earliest_expression(_summary(spark, root))
+    return reports.marker_earliest_expression(_rows(spark, root))
 
 
 def structure_top_markers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.structure_top_markers(_summary(spark, root))
+    return reports.structure_top_markers(_rows(spark, root))
 
 
 def structure_specific_markers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.structure_specific_markers(_summary(spark, root))
+    return reports.structure_specific_markers(_rows(spark, root))
 
 
 def assay_summary_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -76,45 +82,45 @@ def summary_bucket_key_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def celltype_structure_expression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.celltype_structure_expression(_summary(spark, root))
+    return reports.celltype_structure_expression(_rows(spark, root))
 
 
 def marker_stage_profile(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_stage_profile(_summary(spark, root))
+    return reports.marker_stage_profile(_rows(spark, root))
 
 
 def strength_combination_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.strength_combination_counts(_summary(spark, root))
+    return reports.strength_combination_counts(_rows(spark, root))
 
 
 def reference_structure_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return reports.reference_structure_coverage(_summary(spark, root))
+    return reports.reference_structure_coverage(_rows(spark, root))
 
 
 def genotype_expression_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.genotype_expression_summary(_summary(spark, root))
+    return reports.genotype_expression_summary(_rows(spark, root))
 
 
 def recombinase_structure_activity(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recombinase_structure_activity(_summary(spark, root))
+    return reports.recombinase_structure_activity(_rows(spark, root))
 
 
 def image_coverage_by_reference(spark: SparkSession, root: str) -> DataFrame:
-    return reports.image_coverage_by_reference(_summary(spark, root))
+    return reports.image_coverage_by_reference(_rows(spark, root))
 
 
 def marker_expression_breadth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_expression_breadth(_summary(spark, root))
+    return reports.marker_expression_breadth(_rows(spark, root))
 
 
 def mixed_branch_assays(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
-    return reports.mixed_branch_assays(summary.build_summary(src), src)
+    return reports.mixed_branch_assays(summary.summary_without_keys(src), src)
 
 
 def assays_without_summary_rows(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
-    return reports.assays_without_summary_rows(summary.build_summary(src), src)
+    return reports.assays_without_summary_rows(summary.summary_without_keys(src), src)
 
 
 def summary_grain_check(spark: SparkSession, root: str) -> DataFrame:
