@@ -621,3 +621,76 @@ SELECT count(*) AS rows,
                                    AND ((_specimen_key IS NULL) <> (_gellane_key IS NULL)))) AS bad_flags
 FROM s
 """)
+
+
+# -- co-expression --------------------------------------------------------------
+
+def marker_pair_shared_structures(s: DataFrame, top: int = 100, first_candidates: int = 32) -> DataFrame:
+    """The ``top`` gene pairs (a < b) expressed together in the most
+    (structure, stage) combinations; ties by marker_a, then marker_b.
+
+    Exact without counting every pair: two genes share at most as many
+    combinations as the smaller of their degrees (combinations where each
+    is expressed). Pairs are counted only among candidate genes of the
+    highest degrees; the ``top``-th best count L is then a lower bound of
+    the answer's cut-off, and every pair that can reach L has both genes of
+    degree >= L. When all such genes are candidates the candidate ranking is
+    the exact answer (ties included); otherwise the candidate set grows to
+    them and the count repeats. Each round emits pairs only among
+    candidates, never among all genes of a hot structure.
+    """
+    from anlage.operators.keys import stage_table
+
+    expressed = stage_table(
+        s.where(
+            (F.col("expressed") == 1)
+            & F.col("_marker_key").isNotNull()
+            & F.col("_emapa_term_key").isNotNull()
+            & F.col("_stage_key").isNotNull()
+        )
+        .select("_marker_key", "_emapa_term_key", "_stage_key")
+        .distinct(),
+        "coexpression",
+    )
+    degree = expressed.groupBy("_marker_key").agg(F.count(F.lit(1)).alias("degree"))
+    genes = degree.count()
+    wanted = first_candidates
+    while True:
+        cutoff_row = (
+            degree.orderBy(F.col("degree").desc(), F.col("_marker_key").asc()).limit(wanted).agg(F.min("degree")).first()
+        )
+        cutoff = cutoff_row[0] if cutoff_row and cutoff_row[0] is not None else 1
+        candidates = degree.where(F.col("degree") >= cutoff).select("_marker_key")
+        members = expressed.join(candidates, "_marker_key", "left_semi")
+        left = members.select(F.col("_marker_key").alias("marker_a"), "_emapa_term_key", "_stage_key")
+        right = members.select(F.col("_marker_key").alias("marker_b"), "_emapa_term_key", "_stage_key")
+        pairs = (
+            left.join(right, ["_emapa_term_key", "_stage_key"])
+            .where(F.col("marker_a") < F.col("marker_b"))
+            .groupBy("marker_a", "marker_b")
+            .agg(F.count(F.lit(1)).alias("shared"))
+        )
+        ranked = stage_table(pairs.orderBy(F.col("shared").desc(), "marker_a", "marker_b").limit(top), "coexpression-top")
+        found = ranked.agg(F.count(F.lit(1)), F.min("shared")).first()
+        bound = found[1] if found[0] == top else 1
+        reach = degree.where(F.col("degree") >= bound).count()
+        in_set = degree.where(F.col("degree") >= cutoff).count()
+        complete = (found[0] == top and reach <= in_set) or in_set >= genes
+        if complete:
+            return ranked.select("marker_a", "marker_b", F.col("shared").cast("long"))
+        wanted = max(reach, 2 * wanted)
+
+
+MARKER_PAIR_SHARED_STRUCTURES_SQL = over_summary("""
+SELECT marker_a, marker_b, shared FROM (
+  SELECT a._marker_key AS marker_a, b._marker_key AS marker_b, count(*) AS shared
+  FROM (SELECT DISTINCT _marker_key, _emapa_term_key, _stage_key FROM s
+        WHERE expressed = 1 AND _marker_key IS NOT NULL) a
+  JOIN (SELECT DISTINCT _marker_key, _emapa_term_key, _stage_key FROM s
+        WHERE expressed = 1 AND _marker_key IS NOT NULL) b
+    ON a._emapa_term_key = b._emapa_term_key AND a._stage_key = b._stage_key AND a._marker_key < b._marker_key
+  GROUP BY 1, 2
+  ORDER BY shared DESC, marker_a, marker_b
+  LIMIT 100
+) t
+""")

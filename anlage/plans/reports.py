@@ -214,3 +214,7 @@ def age_bound_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def late_change_records(spark: SparkSession, root: str) -> DataFrame:
     return _late(read_table(spark, root, "assay_changes"))
+
+
+def marker_pair_shared_structures(spark: SparkSession, root: str) -> DataFrame:
+    return reports.marker_pair_shared_structures(_rows(spark, root))

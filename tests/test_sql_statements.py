@@ -17,6 +17,7 @@ PAIRS = {
     "expression_conflicts": (reports.expression_conflicts, ops.EXPRESSION_CONFLICTS_SQL),
     "marker_earliest_expression": (reports.marker_earliest_expression, ops.MARKER_EARLIEST_EXPRESSION_SQL),
     "structure_top_markers": (reports.structure_top_markers, ops.STRUCTURE_TOP_MARKERS_SQL),
+    "marker_pair_shared_structures": (reports.marker_pair_shared_structures, ops.MARKER_PAIR_SHARED_STRUCTURES_SQL),
     "structure_specific_markers": (reports.structure_specific_markers, ops.STRUCTURE_SPECIFIC_MARKERS_SQL),
     "assay_summary_row_counts": (reports.assay_summary_row_counts, ops.ASSAY_SUMMARY_ROW_COUNTS_SQL),
     "summary_bucket_key_ranges": (reports.summary_bucket_key_ranges, ops.SUMMARY_BUCKET_KEY_RANGES_SQL),
