@@ -106,11 +106,14 @@ all_rows AS (
     UNION ALL BY NAME
     SELECT * FROM gel_rows
 ),
+chosen_rows AS (
+    SELECT * FROM all_rows
+),
 assay_flags AS (
     SELECT r._assay_key,
            max(CASE WHEN r.branch = 1 THEN 1 END) AS has_gel,
            max(CASE WHEN r.branch = 0 THEN r.imaged END) AS insitu_flag
-    FROM all_rows r
+    FROM chosen_rows r
     GROUP BY r._assay_key
 ),
 assay_info AS (
@@ -139,5 +142,5 @@ SELECT
     CAST(a.hasimage AS INTEGER) AS hasimage,
     current_date AS creation_date,
     current_date AS modification_date
-FROM all_rows r
+FROM chosen_rows r
 JOIN assay_info a ON a._assay_key = r._assay_key

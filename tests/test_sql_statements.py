@@ -2,10 +2,11 @@
 
 import pytest
 
-from anlage.operators import audits, changes, grains, observations, samples, summary
+from anlage.operators import audits, changes, grains, observations, refresh, samples, summary
 from anlage.operators import reports as ops
 from anlage.operators.sql import summary_sql
 from anlage.plans import citations, maintenance, reports, snapshot, streams
+from anlage.sinks import export
 from tests.sqlcheck import duck, same_rows
 
 PAIRS = {
@@ -58,6 +59,15 @@ PAIRS = {
     "expression_cache_full_rebuild": (maintenance.expression_cache_full_rebuild, summary_sql()),
     "expression_cache_publish_guarded": (maintenance.expression_cache_publish_guarded, summary_sql()),
     "source_snapshot_load": (maintenance.source_snapshot_load, snapshot.SOURCE_SNAPSHOT_LOAD_SQL),
+    "expression_cache_refresh_assays": (maintenance.expression_cache_refresh_assays,
+                                        refresh.EXPRESSION_CACHE_REFRESH_ASSAYS_SQL),
+    "expression_cache_refresh_single_assay": (maintenance.expression_cache_refresh_single_assay,
+                                              refresh.EXPRESSION_CACHE_REFRESH_SINGLE_ASSAY_SQL),
+    "rebuild_refresh_consistency": (maintenance.rebuild_refresh_consistency, refresh.REBUILD_REFRESH_CONSISTENCY_SQL),
+    "expression_cache_export_legacy": (maintenance.expression_cache_export_legacy,
+                                       export.EXPRESSION_CACHE_EXPORT_LEGACY_SQL),
+    "expression_cache_export_lossless": (maintenance.expression_cache_export_lossless,
+                                         export.EXPRESSION_CACHE_EXPORT_LOSSLESS_SQL),
     "citation_cache_reload": (maintenance.citation_cache_reload, citations.CITATION_CACHE_RELOAD_SQL),
     "citation_cache_reconcile": (maintenance.citation_cache_reconcile, citations.CITATION_CACHE_RECONCILE_SQL),
     "change_feed_dedup": (streams.change_feed_dedup, streams.CHANGE_FEED_DEDUP_SQL),
@@ -68,6 +78,8 @@ PAIRS = {
 # The dirty copy (nulls, repeated rows and keys) runs the jobs most exposed to it.
 ODD = [
     "expression_cache_full_rebuild",
+    "expression_cache_refresh_assays",
+    "expression_cache_export_lossless",
     "insitu_grain_notes",
     "marker_structure_expression",
     "structure_stage_gene_counts",
