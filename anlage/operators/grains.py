@@ -64,9 +64,24 @@ def _ordered_terms(pairs_col: str) -> F.Column:
     return F.when(joined == "", F.lit(None).cast("string")).otherwise(joined)
 
 
+def first_notes(src: Sources) -> DataFrame:
+    """Trimmed, non-blank notes by result key, to look up a grain's first note."""
+    note = trimmed_note(F.col("resultnote"))
+    return src.gxd_insituresult.select(
+        F.col("_result_key").alias("_first_result_key"), note.alias("resultnote")
+    ).where(note.isNotNull())
+
+
 def insitu_grain_rows(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """In-situ grain rows with expression, strengths, note and image flag."""
-    results = contributing_results(src, rules).drop("imagepane_keys")
+    """In-situ grain rows with expression, strengths, note and image flag.
+
+    The specimen's attributes depend on the specimen alone, so they ride
+    along as grouping keys; every aggregate buffer is then fixed-width and
+    both phases run as hash aggregates. The grain's note is looked up by its
+    first result key after the grain has collapsed, so note text never
+    passes through an aggregation.
+    """
+    results = contributing_results(src, rules).drop("imagepane_keys", "resultnote")
     imaged = result_image_flags(src.gxd_insituresult, src).withColumn("_imaged", F.lit(1))
     links = src.gxd_isresultstructure.select("_result_key", "_emapa_term_key", "_stage_key")
     observations = (
@@ -74,23 +89,21 @@ def insitu_grain_rows(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .join(imaged, "_result_key", "left")
         .withColumn("_celltype_term_key", F.explode_outer(F.array_distinct("celltype_keys")))
     )
-    carried = [F.any_value(c).alias(c) for c in SAMPLE_ATTRIBUTES + ["has_driver"]]
-    per_term = observations.groupBy(*INSITU_GRAIN, "strength").agg(
+    keys = INSITU_GRAIN + SAMPLE_ATTRIBUTES + ["has_driver"]
+    per_term = observations.groupBy(*keys, "strength").agg(
         F.min("_result_key").alias("_first_key"),
-        F.min(F.struct("_result_key", "resultnote")).alias("_first_note"),
         F.max("_imaged").alias("_imaged"),
-        *carried,
     )
     grains = per_term.withColumn(
         "_term", F.struct(F.col("_first_key"), F.col("strength"))
-    ).groupBy(*INSITU_GRAIN).agg(
+    ).groupBy(*keys).agg(
         F.max(expressed_flag(F.col("strength"), rules)).alias("expressed"),
         _ordered_terms("_term").alias("strength"),
-        F.min("_first_note").alias("_first_note"),
+        F.min("_first_key").alias("_first_result_key"),
         F.max("_imaged").alias("_imaged"),
-        *carried,
     )
-    return grains.select(
+    noted = grains.join(first_notes(src), "_first_result_key", "left")
+    return noted.select(
         F.lit(INSITU_BRANCH).alias("_branch"),
         "_assay_key",
         "_genotype_key",
@@ -99,7 +112,7 @@ def insitu_grain_rows(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "_stage_key",
         "_specimen_key",
         F.lit(None).cast("long").alias("_gellane_key"),
-        trimmed_note(F.col("_first_note.resultnote")).alias("resultnote"),
+        "resultnote",
         "expressed",
         "strength",
         "age",
@@ -113,16 +126,12 @@ def insitu_grain_rows(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def lane_expression(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per sample lane with a known band: expressed flag and ordered strengths."""
     bands = known_bands(src).join(gel_sample_lanes(src, rules), "_gellane_key")
-    carried = [F.any_value(c).alias(c) for c in SAMPLE_ATTRIBUTES]
-    per_term = bands.groupBy("_gellane_key", "strength").agg(
-        F.min("_gelband_key").alias("_first_key"), *carried
-    )
-    return per_term.withColumn("_term", F.struct(F.col("_first_key"), F.col("strength"))).groupBy(
-        "_gellane_key"
-    ).agg(
+    # lane attributes depend on the lane alone: grouping keys, not aggregates
+    keys = ["_gellane_key"] + SAMPLE_ATTRIBUTES
+    per_term = bands.groupBy(*keys, "strength").agg(F.min("_gelband_key").alias("_first_key"))
+    return per_term.withColumn("_term", F.struct(F.col("_first_key"), F.col("strength"))).groupBy(*keys).agg(
         F.max(expressed_flag(F.col("strength"), rules)).alias("expressed"),
         _ordered_terms("_term").alias("strength"),
-        *carried,
     )
 
 
