@@ -9,14 +9,17 @@ is (sample lane, structure, stage). Both compute:
 * for in-situ, the note of the grain's lowest result and whether any of its
   results lists a usable image pane.
 
-Aggregation runs in two phases, (grain, term) then grain, so each phase has a
-map-side partial aggregate: a hot grain collapses before the shuffle, and the
-ordered term list never holds more entries than the strength vocabulary.
+Work runs in two phases. First a hash aggregate per (grain, term) with a
+map-side partial aggregate, so a hot grain collapses before the shuffle and
+leaves at most one row per strength term. Then a window over each grain,
+ordered by first key, joins the terms in order and finishes the flags; its
+partitions hold at most the strength vocabulary's size of rows per grain,
+and it sorts instead of keeping a per-group object buffer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anlage.functions.columns import expressed_flag, trimmed_note
@@ -57,11 +60,30 @@ INSITU_BRANCH = 0
 GEL_BRANCH = 1
 
 
-def _ordered_terms(pairs_col: str) -> F.Column:
-    """Join the terms of (first key, term) structs in key order."""
-    ordered = F.transform(F.sort_array(F.collect_list(pairs_col)), lambda p: p["strength"])
-    joined = F.array_join(ordered, ",")
-    return F.when(joined == "", F.lit(None).cast("string")).otherwise(joined)
+def collapse_terms(per_term: DataFrame, grain: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per grain from rows of (grain, ``strength``, ``_first_key``).
+
+    ``expressed`` is 1 when any term is not negative; ``strength`` joins the
+    non-null terms in ``_first_key`` order (NULL when none);
+    ``_first_key`` becomes the grain's least key; ``_imaged``, when present,
+    its greatest value. Other columns are taken from the grain's first row,
+    so they must depend on the grain alone.
+    """
+    ordered = Window.partitionBy(*grain).orderBy("_first_key")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = F.array_join(F.collect_list("strength").over(whole), ",")
+    finished = {
+        "expressed": F.max(expressed_flag(F.col("strength"), rules)).over(whole),
+        "strength": F.when(joined == "", F.lit(None).cast("string")).otherwise(joined),
+    }
+    if "_imaged" in per_term.columns:
+        finished["_imaged"] = F.max("_imaged").over(whole)
+    return (
+        per_term.withColumn("_term_rank", F.row_number().over(ordered))
+        .withColumns(finished)
+        .where(F.col("_term_rank") == 1)
+        .drop("_term_rank")
+    )
 
 
 def first_notes(src: Sources) -> DataFrame:
@@ -94,14 +116,7 @@ def insitu_grain_rows(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.min("_result_key").alias("_first_key"),
         F.max("_imaged").alias("_imaged"),
     )
-    grains = per_term.withColumn(
-        "_term", F.struct(F.col("_first_key"), F.col("strength"))
-    ).groupBy(*keys).agg(
-        F.max(expressed_flag(F.col("strength"), rules)).alias("expressed"),
-        _ordered_terms("_term").alias("strength"),
-        F.min("_first_key").alias("_first_result_key"),
-        F.max("_imaged").alias("_imaged"),
-    )
+    grains = collapse_terms(per_term, INSITU_GRAIN, rules).withColumnRenamed("_first_key", "_first_result_key")
     noted = grains.join(first_notes(src), "_first_result_key", "left")
     return noted.select(
         F.lit(INSITU_BRANCH).alias("_branch"),
@@ -129,10 +144,7 @@ def lane_expression(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     # lane attributes depend on the lane alone: grouping keys, not aggregates
     keys = ["_gellane_key"] + SAMPLE_ATTRIBUTES
     per_term = bands.groupBy(*keys, "strength").agg(F.min("_gelband_key").alias("_first_key"))
-    return per_term.withColumn("_term", F.struct(F.col("_first_key"), F.col("strength"))).groupBy(*keys).agg(
-        F.max(expressed_flag(F.col("strength"), rules)).alias("expressed"),
-        _ordered_terms("_term").alias("strength"),
-    )
+    return collapse_terms(per_term, ["_gellane_key"], rules).drop("_first_key")
 
 
 def gel_grain_rows(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
