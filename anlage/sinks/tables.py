@@ -82,7 +82,9 @@ class VersionedTable:
     """A table of ``schema`` rows stored in parts of ``part_of(row)``.
 
     ``part_of`` maps a row to its part id (a long); by default every row is
-    in part 0, which suits small tables.
+    in part 0, which suits small tables. ``layout`` describes that mapping
+    (e.g. the part width) and is stored in every manifest this object
+    writes, so a later writer can map rows to the same parts.
     """
 
     def __init__(
@@ -91,11 +93,13 @@ class VersionedTable:
         root: str,
         schema: StructType | str,
         part_of: Column | None = None,
+        layout: dict | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self.part_of = part_of if part_of is not None else F.lit(0).cast("long")
+        self.layout = dict(layout or {})
         self.files = _Files(spark, self.root)
 
     # -- reading -------------------------------------------------------------
@@ -140,7 +144,7 @@ class VersionedTable:
     def _swap(self, parts: dict[str, str], meta: dict) -> int:
         current = self.manifest()
         version = (current or {}).get("version", 0) + 1
-        body = {"version": version, "parts": parts, "meta": meta}
+        body = {"version": version, "parts": parts, "meta": meta, "layout": self.layout}
         self.files.write_atomic(self._manifest_path(version), json.dumps(body, sort_keys=True))
         return version
 
@@ -173,3 +177,9 @@ class VersionedTable:
         if not written:
             self.files.delete_own(target)
         return self._swap(current, meta or {})
+
+
+def stored_layout(spark: SparkSession, root: str) -> dict:
+    """The layout recorded by the current manifest under ``root`` (empty
+    when the table has none yet)."""
+    return (VersionedTable(spark, root, StructType([])).manifest() or {}).get("layout") or {}
