@@ -122,19 +122,15 @@ def extraction_loss_report(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFr
         _count_if(F.col("_sample").isNotNull() & F.col("_linked").isNull()).alias("lane_no_structure"),
         _count_if(F.col("_sample").isNotNull() & F.col("_banded").isNull()).alias("lane_no_band"),
     )
-    wide = result_counts.join(band_counts, F.lit(True)).join(lane_counts, F.lit(True))
-    reasons = [
-        "result_unknown_strength",
-        "result_no_structure",
-        "lane_control",
-        "lane_no_structure",
-        "lane_no_band",
-        "band_unknown_strength",
-    ]
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(r).alias("reason"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("rows")) for r in reasons])
-    )
-    return wide.select(stacked.alias("_r")).select("_r.reason", "_r.rows")
+    def stacked(counts: DataFrame) -> DataFrame:
+        """The one-row count table as (reason, rows) rows."""
+        pairs = [
+            F.struct(F.lit(r).alias("reason"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("rows"))
+            for r in counts.columns
+        ]
+        return counts.select(F.explode(F.array(*pairs)).alias("_r")).select("_r.reason", "_r.rows")
+
+    return _union([stacked(result_counts), stacked(lane_counts), stacked(band_counts)])
 
 
 EXTRACTION_LOSS_REPORT_SQL = """

@@ -579,20 +579,24 @@ def summary_grain_check(s: DataFrame, fail: bool = True) -> DataFrame:
     """One row validating a summary: unique grain, keys 1..N, flags in {0, 1}
     and exactly one sample key per row. With ``fail``, evaluating the row
     raises when an equality does not hold."""
-    grains = s.groupBy(*SAMPLE, "_emapa_term_key", "_stage_key", "_celltype_term_key").agg(F.lit(1).alias("_g"))
     flags_ok = F.lit(True)
     for flag in ("expressed", "isforgxd", "isrecombinase", "hasimage"):
         flags_ok = flags_ok & F.coalesce(F.col(flag).isin(0, 1), F.lit(False))
     one_sample = F.col("_specimen_key").isNull() != F.col("_gellane_key").isNull()
-    totals = s.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("_expression_key").alias("min_key"),
-        F.max("_expression_key").alias("max_key"),
-        _count_if(~(flags_ok & one_sample)).alias("bad_flags"),
+    # per grain first (partial aggregates collapse map-side), then one row
+    grains = s.groupBy(*SAMPLE, "_emapa_term_key", "_stage_key", "_celltype_term_key").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("_expression_key").alias("_min_key"),
+        F.max("_expression_key").alias("_max_key"),
+        _count_if(~(flags_ok & one_sample)).alias("_bad"),
+    )
+    out = grains.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_grains"),
+        F.min("_min_key").alias("min_key"),
+        F.max("_max_key").alias("max_key"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).cast("long").alias("bad_flags"),
     )
-    distinct = grains.agg(F.count(F.lit(1)).alias("distinct_grains"))
-    out = totals.join(distinct, F.lit(True))
-    out = out.select("rows", "distinct_grains", "min_key", "max_key", F.coalesce("bad_flags", F.lit(0)).alias("bad_flags"))
     if not fail:
         return out
     healthy = (

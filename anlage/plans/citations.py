@@ -75,9 +75,13 @@ def reload_citations(src: Sources, target: str) -> VersionedTable:
 
 def reconcile(source: DataFrame, cache: DataFrame) -> DataFrame:
     """One row: source rows, table rows, their difference and agreement."""
-    left = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    right = cache.agg(F.count(F.lit(1)).alias("cache_rows"))
-    return left.join(right, F.lit(True)).select(
+    # one pass over both inputs, each row tagged with its side
+    tagged = source.select(F.lit(1).alias("_source")).unionByName(cache.select(F.lit(0).alias("_source")))
+    counts = tagged.agg(
+        F.coalesce(F.sum("_source"), F.lit(0)).cast("long").alias("source_rows"),
+        F.coalesce(F.sum(1 - F.col("_source")), F.lit(0)).cast("long").alias("cache_rows"),
+    )
+    return counts.select(
         "source_rows",
         "cache_rows",
         (F.col("source_rows") - F.col("cache_rows")).alias("difference"),
