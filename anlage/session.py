@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,11 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Lineage cuts and intermediate tables go here, never to a machine-local
-    folder. Raises when the session names none.
+    folder. A local-mode session that names none gets a fresh folder of its
+    own (one machine has no shared storage to name); any other session
+    that names none raises.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="anlage-checkpoints-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
