@@ -85,6 +85,10 @@ class VersionedTable:
     in part 0, which suits small tables. ``layout`` describes that mapping
     (e.g. the part width) and is stored in every manifest this object
     writes, so a later writer can map rows to the same parts.
+
+    With ``key_column``, each manifest also records every part's highest
+    value of that column, read back from the written files, so the highest
+    key outside some parts is known without reading those parts.
     """
 
     def __init__(
@@ -94,12 +98,14 @@ class VersionedTable:
         schema: StructType | str,
         part_of: Column | None = None,
         layout: dict | None = None,
+        key_column: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self.part_of = part_of if part_of is not None else F.lit(0).cast("long")
         self.layout = dict(layout or {})
+        self.key_column = key_column
         self.files = _Files(spark, self.root)
 
     # -- reading -------------------------------------------------------------
@@ -128,8 +134,9 @@ class VersionedTable:
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:020d}.json"
 
-    def _stage(self, rows: DataFrame) -> tuple[str, dict[str, str]]:
-        """Write rows to a fresh data folder; return it and its part folders."""
+    def _stage(self, rows: DataFrame) -> tuple[str, dict[str, str], dict[str, int]]:
+        """Write rows to a fresh data folder; return it, its part folders and,
+        with a key column, each written part's highest key."""
         run = f"data/{uuid.uuid4().hex}"
         target = f"{self.root}/{run}"
         columns = [f.name for f in self.schema.fields]
@@ -139,15 +146,37 @@ class VersionedTable:
             for name in self.files.children(target)
             if name.startswith(f"{PART}=")
         }
-        return target, parts
-
-    def _swap(self, parts: dict[str, str], meta: dict) -> int:
+        highest = {}
+        if self.key_column and parts:
+            # one small row per written part, from the key column alone
+            written = self.spark.read.parquet(target).groupBy(PART).agg(F.max(self.key_column))
+            highest = {str(p): k for p, k in written.collect()}
+        return target, parts, highest
+
+    def _swap(self, parts: dict[str, str], meta: dict, highest: dict[str, int] | None = None) -> int:
         current = self.manifest()
         version = (current or {}).get("version", 0) + 1
         body = {"version": version, "parts": parts, "meta": meta, "layout": self.layout}
+        if highest is not None:
+            body["highest_key"] = highest
         self.files.write_atomic(self._manifest_path(version), json.dumps(body, sort_keys=True))
         return version
 
+    def highest_key(self, outside: list[int] | None = None) -> int | None:
+        """The highest key of the table, or of the parts not in ``outside``;
+        None when those parts hold no key. Read from the manifest when it
+        records the parts' highest keys, else from the parts' key column."""
+        manifest = self.manifest() or {}
+        skipped = {str(p) for p in (outside or [])}
+        wanted = [k for k in manifest.get("parts", {}) if k not in skipped]
+        recorded = manifest.get("highest_key")
+        if recorded is not None and all(k in recorded for k in wanted):
+            keys = [recorded[k] for k in wanted if recorded[k] is not None]
+            return max(keys) if keys else None
+        if not wanted or not self.key_column:
+            return None
+        return self.read([int(k) for k in wanted]).agg(F.max(self.key_column)).first()[0]
+
     def publish(self, rows: DataFrame, meta: dict | None = None, allow_empty: bool = False) -> bool:
         """Replace the whole table with ``rows``.
 
@@ -155,28 +184,38 @@ class VersionedTable:
         false, nothing is published, the current table stays as it is, and
         False is returned.
         """
-        target, parts = self._stage(rows)
+        target, parts, highest = self._stage(rows)
         if not parts and not allow_empty:
             self.files.delete_own(target)
             return False
-        self._swap(parts, meta or {})
+        self._swap(parts, meta or {}, highest if self.key_column else None)
         return True
 
     def replace_parts(self, affected: list[int], rows: DataFrame, meta: dict | None = None) -> int:
         """Replace the ``affected`` parts by ``rows`` (which must hold only
         rows of those parts) in one visible change; parts left without rows
         disappear, all others keep their folders."""
-        target, written = self._stage(rows)
-        current = dict((self.manifest() or {}).get("parts", {}))
+        target, written, highest = self._stage(rows)
+        manifest = self.manifest() or {}
+        current = dict(manifest.get("parts", {}))
+        recorded = manifest.get("highest_key")
+        # the recorded keys stay complete only if every kept part has one
+        kept_highest = dict(recorded or {}) if recorded is not None or not current else None
         for part in affected:
             current.pop(str(part), None)
+            if kept_highest is not None:
+                kept_highest.pop(str(part), None)
         stray = set(written) - {str(p) for p in affected}
         if stray:
             raise ValueError(f"rows outside the affected parts: {sorted(stray)[:5]}")
         current.update(written)
         if not written:
             self.files.delete_own(target)
-        return self._swap(current, meta or {})
+        if kept_highest is not None and self.key_column:
+            kept_highest.update(highest)
+        else:
+            kept_highest = None
+        return self._swap(current, meta or {}, kept_highest)
 
 
 def stored_layout(spark: SparkSession, root: str) -> dict:
