@@ -12,14 +12,15 @@ candidates whose estimate lies ``MARGIN`` below the limit are dropped unread.
 Equal sets collapse to one class first, so a text repeated a million times
 costs one comparison. Then, over the buckets of classes that share a band key:
 
-1. each bucket proposes a spanning forest of its most similar sketches, fewer
-   pairs than it has members, however large it is;
-2. pairs are confirmed on the full sets, and components are formed;
-3. buckets that still hold several components propose every remaining pair
-   between them, so a link that the forest passed over isn't lost.
+1. each bucket proposes a spanning forest of its most similar sketches and a
+   star around its most central one, fewer than two pairs for each member;
+2. these are confirmed on the full sets, and components are formed;
+3. where a bucket still holds similar sketches of several components, their full
+   sets are compared in the bucket's own tasks, which return links alone. So a
+   link that the forest passed over isn't lost, and no list of all pairs exists.
 
 Large buckets are compared in blocks of ``BLOCK`` members; all tasks read a
-bounded number of sketches.
+bounded number of them.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from anlage.operators.keys import stage_table
 
 BANDS, ROWS, SAMPLES, BITS = 24, 5, 240, 512
 MARGIN = 0.15
-BLOCK = 2048
+BLOCK = 1024
 
 _random = np.random.default_rng(20240229)
 _XOR = _random.integers(0, 1 << 32, SAMPLES, np.uint32)
@@ -141,19 +142,26 @@ def _estimates(one: np.ndarray, sketches: np.ndarray, size: int, sizes: np.ndarr
     return np.where(np.minimum(sizes, size) >= limit * np.maximum(sizes, size), bits, BITS)
 
 
-def _forest(sketches: np.ndarray, sizes: np.ndarray, most: int, limit: float) -> list[tuple[int, int]]:
-    """Pairs of a spanning forest that prefers similar sketches (Prim's method)."""
-    count, pairs = len(sizes), []
+def _forest(sketches: np.ndarray, sizes: np.ndarray, most: int, limit: float) -> set[tuple[int, int]]:
+    """Pairs of a spanning forest that prefers similar sketches (Prim's method),
+    and of a star around the sketch nearest to the majority of all bits: the
+    text that many edited copies stem from is more like each than they are."""
+    count, pairs = len(sizes), set()
     left = np.ones(count, bool)
     near, nearest = np.full(count, BITS), np.zeros(count, np.int64)
     for _ in range(count):
         node = int(np.argmin(np.where(left, near, BITS + 1)))
         if near[node] <= most:
-            pairs.append((int(nearest[node]), node))
+            pairs.add((int(nearest[node]), node))
         left[node] = False
         bits = _estimates(sketches[node], sketches, sizes[node], sizes, limit)
         closer = bits < near
         near[closer], nearest[closer] = bits[closer], node
+    if count > 2:
+        common = np.packbits(np.unpackbits(sketches.view(np.uint8), axis=1).mean(0) > 0.5).view(np.uint64)
+        centre = int(np.argmin(np.bitwise_count(sketches ^ common).sum(1, dtype=np.int64)))
+        bits = _estimates(sketches[centre], sketches, sizes[centre], sizes, limit)
+        pairs |= {(centre, int(k)) for k in np.flatnonzero(bits <= most) if k != centre}
     return pairs
 
 
@@ -174,36 +182,88 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(rest)
 
 
-def _propose(members: DataFrame, limit: float, between: bool) -> DataFrame:
-    """Pairs of nodes whose sketches look similar enough: a forest per block, or
-    with ``between`` every pair of different components."""
+def _most_bits(limit: float) -> int:
+    """The differing bits expected at ``MARGIN`` below the limit."""
     share = (1 - 2 / BITS) ** (2 * SAMPLES * (1 - limit + MARGIN))
-    most = int(BITS * (1 - share) / 2)
+    return int(BITS * (1 - share) / 2)
+
+
+def _sketches(block: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(block["sketch"]), np.uint64).reshape(len(block), -1)
+
+
+def _by_block(members: DataFrame) -> DataFrame:
+    return members.repartition("block").sortWithinPartitions("block")
+
+
+def _propose(members: DataFrame, limit: float) -> DataFrame:
+    """A forest and a star of similar sketches for each block."""
+    most = _most_bits(limit)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _blocks(frames):
-            nodes, sizes = block["node"].to_numpy(), block["n_shingles"].to_numpy()
-            sketches = np.frombuffer(b"".join(block["sketch"]), np.uint64).reshape(len(block), -1)
-            if not between:
-                pairs = _forest(sketches, sizes, most, limit)
-                if pairs:
-                    yield pd.DataFrame(nodes[np.array(pairs)], columns=["a", "b"])
-                continue
-            labels = block["label"].to_numpy()
+            pairs = _forest(_sketches(block), block["n_shingles"].to_numpy(), most, limit)
+            if pairs:
+                yield pd.DataFrame(block["node"].to_numpy()[np.array(sorted(pairs))], columns=["a", "b"])
+
+    pairs = _by_block(members).mapInPandas(run, "a long, b long")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+
+
+def _undecided(members: DataFrame, limit: float) -> DataFrame:
+    """The members whose sketch looks like one of another component in their block."""
+    most = _most_bits(limit)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in _blocks(frames):
+            labels, sizes = block["label"].to_numpy(), block["n_shingles"].to_numpy()
             if (labels == labels[0]).all():
                 continue
-            for k in range(1, len(nodes)):
-                bits = _estimates(sketches[k], sketches[:k], sizes[k], sizes[:k], limit)
-                found = nodes[:k][(bits <= most) & (labels[:k] != labels[k])]
-                if len(found):
-                    yield pd.DataFrame({"a": found, "b": nodes[k]})
+            sketches, open_ = _sketches(block), np.zeros(len(block), bool)
+            for k in range(1, len(block)):
+                like = _estimates(sketches[k], sketches[:k], sizes[k], sizes[:k], limit) <= most
+                like &= labels[:k] != labels[k]
+                open_[:k] |= like
+                open_[k] |= like.any()
+            yield block[open_]
 
-    pairs = members.repartition("block").sortWithinPartitions("block").mapInPandas(run, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+    return _by_block(members).mapInPandas(run, members.schema)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _links_between(members: DataFrame, sets: DataFrame, limit: float, percent: int) -> DataFrame:
+    """Confirmed links between components, at most one for each pair that a
+    block joins, from the full sets of its members."""
+    most = _most_bits(limit)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in _blocks(frames):
+            nodes, sizes, sketches = block["node"].to_numpy(), block["n_shingles"].to_numpy(), _sketches(block)
+            labels = block["label"].to_numpy().copy()
+            full = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
+            links = []
+            for k in range(1, len(nodes)):
+                like = _estimates(sketches[k], sketches[:k], sizes[k], sizes[:k], limit) <= most
+                others = np.flatnonzero(like & (labels[:k] != labels[k]))
+                for few in np.split(others, range(64, len(others), 64)):
+                    few = few[labels[few] != labels[k]]
+                    if not len(few):
+                        continue
+                    theirs = np.concatenate([full[j] for j in few])
+                    spot = np.minimum(np.searchsorted(full[k], theirs), len(full[k]) - 1)
+                    starts = np.concatenate([[0], np.cumsum(sizes[few])[:-1]])
+                    both = np.add.reduceat((full[k][spot] == theirs).astype(np.int64), starts)
+                    for j in few[100 * both >= percent * (sizes[few] + sizes[k] - both)]:
+                        if labels[j] != labels[k]:
+                            links.append((nodes[j], nodes[k]))
+                            labels[labels == labels[j]] = labels[k]
+            if links:
+                yield pd.DataFrame(links, columns=["a", "b"])
+
+    return _by_block(members.join(sets, "node")).mapInPandas(run, "a long, b long").distinct()
+
+
+def _full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``node`` and its sorted shingles, read again from the texts."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -221,6 +281,14 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
                     ["node", "shingles"],
                 )
 
+    wanted = nodes.join(classes, "node").select("node", "set_key", F.col("doc_id").alias("id"))
+    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"])).select("node", "set_key", "text")
+    return stage_table(texts.mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -230,10 +298,6 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(classes, "node").select("node", "set_key", F.col("doc_id").alias("id"))
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"])).select("node", "set_key", "text")
-    sets = stage_table(texts.mapInArrow(read, "node long, shingles binary"), "shingle-sets")
     left, right = (sets.select(F.col("node").alias(k), F.col("shingles").alias(v)) for k, v in ("ax", "by"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
@@ -262,13 +326,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
     members = stage_table(_buckets(classes).join(classes.select("node", "n_shingles", "sketch"), "node"), "buckets")
     limit = percent / 100
-    tried = stage_table(_propose(members, limit, between=False), "pairs")
-    links = stage_table(_confirmed(tried, classes, docs, words, percent), "confirmed")
+    proposed = stage_table(_propose(members, limit), "pairs")
+    ends = proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = stage_table(_confirmed(proposed, _full_sets(ends, classes, docs, words), percent), "confirmed")
     labels = connected_components(links)
     labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    more = stage_table(_propose(labelled, limit, between=True).join(tried, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        more = stage_table(_confirmed(more, classes, docs, words, percent), "confirmed")
+    rest = stage_table(_undecided(labelled, limit), "undecided")
+    if not rest.isEmpty():
+        full = _full_sets(rest.select("node").distinct(), classes, docs, words)
+        more = stage_table(_links_between(rest, full, limit, percent), "confirmed")
         if not more.isEmpty():
             labels = connected_components(links.unionByName(more))
     groups = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
