@@ -56,12 +56,10 @@ def _pairs(text: Column) -> Column:
 
 
 def _samples(pairs: Column) -> Column:
-    """The least value of the set under each of ``SAMPLES`` reorderings."""
-
-    def least(mask: int) -> Column:
-        return F.array_min(F.transform(pairs, lambda x: x.bitwiseXOR(F.lit(mask))))
-
-    return F.array(*map(least, _MASKS))
+    """The least value of a set of up to ``WINDOW - 1`` pairs under each of
+    ``SAMPLES`` reorderings, as plain expressions that Spark compiles."""
+    items = [F.get(pairs, F.lit(k)) for k in range(WINDOW - 1)]
+    return F.array(*(F.least(*(item.bitwiseXOR(F.lit(mask)) for item in items)) for mask in _MASKS))
 
 
 def license_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
