@@ -90,24 +90,28 @@ def restrict(src: Sources, keys: DataFrame | None = None, key_range: tuple[int,
 
     ``key_range`` is a half-open range ``[lo, hi)`` of assay keys and wins
     over ``keys``, a DataFrame with an ``_assay_key`` column. With neither,
-    nothing is filtered. Only the assay, specimen and lane tables carry the
-    assay key; the joins downstream prune the rest.
+    nothing is filtered. The assay, specimen and lane tables carry the assay
+    key; results are limited to the specimens left, so that notes and image
+    flags are worked out for these alone.
     """
+
+    def limited(pick) -> Sources:
+        specimens = pick(src.gxd_specimen)
+        results = src.gxd_insituresult.join(specimens.select("_specimen_key"), "_specimen_key", "left_semi")
+        return src.with_tables(
+            gxd_assay=pick(src.gxd_assay),
+            gxd_specimen=specimens,
+            gxd_gellane=pick(src.gxd_gellane),
+            gxd_insituresult=results.select(*src.gxd_insituresult.columns),
+        )
+
     if key_range is not None:
         lo, hi = key_range
         pred = (F.col("_assay_key") >= F.lit(lo)) & (F.col("_assay_key") < F.lit(hi))
-        return src.with_tables(
-            gxd_assay=src.gxd_assay.where(pred),
-            gxd_specimen=src.gxd_specimen.where(pred),
-            gxd_gellane=src.gxd_gellane.where(pred),
-        )
+        return limited(lambda table: table.where(pred))
     if keys is not None:
         wanted = keys.select("_assay_key").where(F.col("_assay_key").isNotNull()).distinct()
-        return src.with_tables(
-            gxd_assay=src.gxd_assay.join(wanted, "_assay_key", "left_semi"),
-            gxd_specimen=src.gxd_specimen.join(wanted, "_assay_key", "left_semi"),
-            gxd_gellane=src.gxd_gellane.join(wanted, "_assay_key", "left_semi"),
-        )
+        return limited(lambda table: table.join(wanted, "_assay_key", "left_semi"))
     return src
 
 

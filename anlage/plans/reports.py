@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from anlage.operators import audits, grains, observations, reports, samples, summary
+from anlage.operators.anatomy import ancestor_closure, anatomy_rollup
 from anlage.operators.changes import late_change_records as _late
 from anlage.operators.observations import restrict
+from anlage.operators.summary import summary_without_keys
 from anlage.sources.catalog import load_sources, read_table
 
 # Assay-key range of one rebuild batch in the key-range job, half-open.
@@ -218,3 +220,9 @@ def late_change_records(spark: SparkSession, root: str) -> DataFrame:
 
 def marker_pair_shared_structures(spark: SparkSession, root: str) -> DataFrame:
     return reports.marker_pair_shared_structures(_rows(spark, root))
+
+
+def expression_anatomy_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Expression per structure and stage, counting that in any of its parts."""
+    closure = ancestor_closure(read_table(spark, root, "voc_termedge"), "_child_term_key", "_parent_term_key")
+    return anatomy_rollup(summary_without_keys(load_sources(spark, root)), closure)

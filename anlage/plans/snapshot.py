@@ -1,7 +1,8 @@
 """Typed snapshot of the raw source files.
 
 Each file is checked against its declared schema (names and types, in
-order); a mismatch fails that table's load. Rows whose first column (the
+order); a mismatch fails that table's load, and the job after the
+others have loaded. Rows whose first column (the
 table's key) is NULL go to a quarantine folder; the rest are published as
 the table's new snapshot version.
 """
@@ -14,30 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anlage.sinks.tables import VersionedTable
-from anlage.sources.catalog import table_path
+from anlage.sources.catalog import SchemaMismatch, check_schema, table_path
 from anlage.sources.schemas import SCHEMAS
 
 
-class SchemaMismatch(ValueError):
-    """A source file's columns differ from the declared schema."""
-
-
-def check_schema(spark: SparkSession, root: str, name: str) -> None:
-    found = spark.read.parquet(table_path(root, name)).schema
-    declared = SCHEMAS[name]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-    if got != want:
-        raise SchemaMismatch(f"{name}: file has {got}, declared {want}")
-
-
 def snapshot_sources(
     spark: SparkSession, root: str, snapshot_root: str, tables: list[str] | None = None
 ) -> DataFrame:
     """Load each table into ``snapshot_root``; return per-table row counts."""
-    counts = []
+    counts, failed = [], []
     for name in tables or list(SCHEMAS):
-        check_schema(spark, root, name)
+        try:
+            check_schema(spark, root, name)
+        except SchemaMismatch as problem:
+            failed.append(str(problem))
+            continue
         declared = SCHEMAS[name]
         df = spark.read.schema(declared).parquet(table_path(root, name))
         key = declared.fields[0].name
@@ -48,6 +40,8 @@ def snapshot_sources(
         if read > kept:
             df.where(F.col(key).isNull()).write.parquet(f"{snapshot_root}/_quarantine/{name}/{uuid.uuid4().hex}")
         counts.append((name, int(read), int(kept), int(read - kept)))
+    if failed:
+        raise SchemaMismatch("; ".join(failed))
     return spark.createDataFrame(
         counts, "table_name STRING, rows_read BIGINT, rows_kept BIGINT, rows_rejected BIGINT"
     )

@@ -73,6 +73,16 @@ class _Files:
         finally:
             stream.close()
 
+    def replace_folder(self, new: str, target: str) -> None:
+        """Put the folder ``new`` in the place of ``target``. What was there is
+        kept beside it under a name of its own, for its owner to remove."""
+        if self.fs.exists(self._path(target)):
+            aside = f"{target}-replaced-{uuid.uuid4().hex}"
+            if not self.fs.rename(self._path(target), self._path(aside)):
+                raise RuntimeError(f"could not move {target} aside")
+        if not self.fs.rename(self._path(new), self._path(target)):
+            raise RuntimeError(f"could not put {new} in the place of {target}")
+
     def delete_own(self, path: str) -> None:
         """Remove a folder this run created and left empty."""
         self.fs.delete(self._path(path), True)
@@ -123,7 +133,8 @@ class VersionedTable:
         """The current rows, or those of some parts only (file-level pruning)."""
         manifest = self.manifest()
         folders = (manifest or {}).get("parts", {})
-        wanted = folders if parts is None else {k: v for k, v in folders.items() if int(k) in set(parts)}
+        chosen = None if parts is None else {str(p) for p in parts}
+        wanted = folders if chosen is None else {k: v for k, v in folders.items() if k in chosen}
         if not wanted:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/{rel}" for _, rel in sorted(wanted.items(), key=lambda kv: int(kv[0]))]
@@ -194,7 +205,8 @@ class VersionedTable:
     def replace_parts(self, affected: list[int], rows: DataFrame, meta: dict | None = None) -> int:
         """Replace the ``affected`` parts by ``rows`` (which must hold only
         rows of those parts) in one visible change; parts left without rows
-        disappear, all others keep their folders."""
+        disappear, all others keep their folders. ``meta`` is added to what the
+        current version carries."""
         target, written, highest = self._stage(rows)
         manifest = self.manifest() or {}
         current = dict(manifest.get("parts", {}))
@@ -215,7 +227,7 @@ class VersionedTable:
             kept_highest.update(highest)
         else:
             kept_highest = None
-        return self._swap(current, meta or {}, kept_highest)
+        return self._swap(current, {**manifest.get("meta", {}), **(meta or {})}, kept_highest)
 
 
 def stored_layout(spark: SparkSession, root: str) -> dict:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anlage.sources.schemas import SCHEMAS
+from anlage.sources.schemas import REFERENCE_SCHEMAS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -16,7 +16,21 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    schema = SCHEMAS.get(name) or REFERENCE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(root, name))
+
+
+class SchemaMismatch(ValueError):
+    """A source file's columns differ from the declared schema."""
+
+
+def check_schema(spark: SparkSession, root: str, name: str) -> None:
+    """Raise if a source file's column names or types differ from the declared
+    ones: a renamed column would otherwise read as NULL."""
+    found, declared = spark.read.parquet(table_path(root, name)).schema, SCHEMAS[name]
+    got, want = ([(f.name, f.dataType.simpleString()) for f in s.fields] for s in (found, declared))
+    if got != want:
+        raise SchemaMismatch(f"{name}: file has {got}, declared {want}")
 
 
 @dataclass(frozen=True)
@@ -49,7 +63,10 @@ class Sources:
 
 
 def load_sources(spark: SparkSession, root: str) -> Sources:
-    """Read every source table under ``root`` (``<root>/<table>.parquet``)."""
+    """Read every source table under ``root`` (``<root>/<table>.parquet``);
+    files that don't have the declared columns raise ``SchemaMismatch``."""
+    for name in Sources.names():
+        check_schema(spark, root, name)
     return Sources(**{name: read_table(spark, root, name) for name in Sources.names()})
 
 

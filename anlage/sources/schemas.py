@@ -116,3 +116,18 @@ SOURCE_TABLES: tuple[str, ...] = (
     "img_imagepane",
     "gxd_allelegenotype",
 )
+
+# Reference tables beside the assay data: the anatomy hierarchy (a child
+# structure is a part of its parent) and the publications.
+REFERENCE_SCHEMAS: dict[str, StructType] = {
+    "voc_termedge": _schema(("_parent_term_key", _KEY), ("_child_term_key", _KEY)),
+    "bib_refs": _schema(
+        ("_refs_key", _KEY),
+        ("authors", StringType()),
+        ("title", StringType()),
+        ("journal", StringType()),
+        ("year", IntegerType()),
+        ("volume", StringType()),
+        ("pages", StringType()),
+    ),
+}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from anlage.operators import audits, changes, grains, observations, refresh, samples, summary
+from anlage.operators import anatomy, audits, changes, grains, observations, refresh, samples, summary
 from anlage.operators import reports as ops
 from anlage.operators.sql import summary_sql
 from anlage.plans import citations, maintenance, reports, snapshot, streams
@@ -68,6 +68,7 @@ PAIRS = {
                                        export.EXPRESSION_CACHE_EXPORT_LEGACY_SQL),
     "expression_cache_export_lossless": (maintenance.expression_cache_export_lossless,
                                          export.EXPRESSION_CACHE_EXPORT_LOSSLESS_SQL),
+    "expression_anatomy_rollup": (reports.expression_anatomy_rollup, anatomy.EXPRESSION_ANATOMY_ROLLUP_SQL),
     "citation_cache_reload": (maintenance.citation_cache_reload, citations.CITATION_CACHE_RELOAD_SQL),
     "citation_cache_reconcile": (maintenance.citation_cache_reconcile, citations.CITATION_CACHE_RECONCILE_SQL),
     "change_feed_dedup": (streams.change_feed_dedup, streams.CHANGE_FEED_DEDUP_SQL),
