@@ -150,7 +150,8 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """
     parts = pages.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
     parts = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    ruled = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string"))
+    verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.expr("cast(map() as map<string,string>)")
+    ruled = verdicts[F.col("rule")]
     address = F.concat("host", "path")
     model = train(parts.select(address.alias("address"), (ruled == "allow").alias("accepted")))
     scored = parts.withColumn("ratio", ratios(model)(address))
