@@ -55,11 +55,14 @@ def _pairs(text: Column) -> Column:
     return F.zip_with(F.slice(hashes, F.lit(1), F.size(following)), following, lambda a, b: F.xxhash64(a, b))
 
 
-def _samples(pairs: Column) -> Column:
-    """The least value of a set of up to ``WINDOW - 1`` pairs under each of
-    ``SAMPLES`` reorderings, as plain expressions that Spark compiles."""
-    items = [F.get(pairs, F.lit(k)) for k in range(WINDOW - 1)]
-    return F.array(*(F.least(*(item.bitwiseXOR(F.lit(mask)) for item in items)) for mask in _MASKS))
+def _with_samples(sets: DataFrame, pairs: str) -> DataFrame:
+    """A row for each of ``SAMPLES`` reorderings, with the set's least value as
+    ``key``. The up to ``WINDOW - 1`` pairs become columns first, so one short
+    compiled expression serves all reorderings."""
+    items = [f"_{k}" for k in range(WINDOW - 1)]
+    flat = sets.withColumns({item: F.get(pairs, F.lit(k)) for k, item in enumerate(items)}).drop(pairs)
+    masks = F.explode(F.array(*map(F.lit, _MASKS))).alias("_mask")
+    return flat.select("*", masks).withColumn("key", F.least(*(F.col(i).bitwiseXOR(F.col("_mask")) for i in items))).drop(*items, "_mask")
 
 
 def license_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
@@ -77,24 +80,22 @@ def license_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES
         "license string, template int, text string",
     ).select("license", "template", F.array_distinct(_pairs(F.col("text"))).alias("theirs"), _pairs(F.col("text")).alias("pairs"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("pairs") - size + 1, F.lit(1)))
-    keys = (
-        known.select("license", "template", "theirs", F.explode(F.transform(starts, lambda i: F.slice("pairs", i, F.lit(size)))).alias("piece"))
-        .select("license", "template", "theirs", F.explode(_samples(F.col("piece"))).alias("key"))
-        .distinct()
-    )
+    pieces = known.select("license", "template", "theirs", F.explode(F.transform(starts, lambda i: F.slice("pairs", i, F.lit(size)))).alias("piece"))
+    keys = _with_samples(pieces, "piece").distinct()
 
     step = WINDOW // 2
-    around = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _pairs(F.col("text")).alias("pairs")).where("size(pairs) > 0")
+    around = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _pairs(F.coalesce("text", F.lit(""))).alias("pairs"))
     windows = F.transform(
-        F.sequence(F.lit(0), F.size("pairs") - 1, F.lit(step)),
+        F.sequence(F.lit(0), F.greatest(F.size("pairs") - 1, F.lit(0)), F.lit(step)),
         lambda i: F.struct(
             i.alias("word"),
             F.slice("pairs", i + 1, F.lit(size)).alias("inside"),
             F.slice("pairs", F.greatest(i - step, F.lit(0)) + 1, F.lit(size + 2 * step)).alias("around"),
         ),
     )
-    rows = around.select("doc_id", "text_key", F.explode(windows).alias("w")).select("doc_id", "text_key", "w.*")
-    rows = rows.select("doc_id", "text_key", "word", "around", F.explode(_samples(F.col("inside"))).alias("key"))
+    # the outer form, as the inner one works out its array twice to skip empty ones
+    rows = around.select("doc_id", "text_key", F.explode_outer(windows).alias("w")).select("doc_id", "text_key", "w.*")
+    rows = _with_samples(rows, "inside")
     # the keys come from the templates that the caller lists, a few hundred rows
     hits = rows.join(F.broadcast(keys), "key").select(
         "doc_id", "text_key", "license", "template", "word", F.size("theirs").alias("n"), F.explode(F.array_intersect("theirs", "around")).alias("pair")

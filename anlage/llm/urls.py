@@ -39,11 +39,12 @@ def path(url: Column) -> Column:
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest of ``rules`` (``host/path``: verdict) that fits, else null. A
     rule fits its host and all subdomains where the path begins with its path."""
-    cases = []
-    for rule in sorted(rules, key=len, reverse=True):
-        name, _, rest = rule.partition("/")
-        cases.append(F.when(((host == name) | host.endswith(f".{name}")) & path.startswith(f"/{rest}"), F.lit(rule)))
-    return F.coalesce(*cases, F.lit(None).cast("string"))
+    if not rules:
+        return F.lit(None).cast("string")
+    parts = [(rule, *rule.partition("/")[::2]) for rule in sorted(rules, key=len, reverse=True)]
+    known = F.array(*(F.struct(F.lit(r).alias("rule"), F.lit(h).alias("host"), F.lit(f"/{p}").alias("path")) for r, h, p in parts))
+    fits = F.filter(known, lambda r: ((host == r["host"]) | host.endswith(F.concat(F.lit("."), r["host"]))) & path.startswith(r["path"]))
+    return F.get(fits, F.lit(0))["rule"]
 
 
 def _sequences(url: str) -> Iterator[str]:
@@ -137,7 +138,8 @@ def train(examples: DataFrame) -> UrlFilter:
     table = table.sort_values("step", ignore_index=True)
     bad = table["n"] - table["good"]
     right = (bad.cumsum() - bad) / bad.sum() + table["good"][::-1].cumsum()[::-1] / table["good"].sum()
-    return UrlFilter(*models, (table["step"][right.idxmax()] - 0.5) / 100)
+    best = int(right.idxmax())
+    return UrlFilter(*models, (table["step"][max(best - 1, 0)] + table["step"][best]) / 200)
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
