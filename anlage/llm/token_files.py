@@ -10,6 +10,7 @@ of doc_id; documents with a null id come first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from anlage.llm import simple8b
 from anlage.llm.words import WordHasher, text_slices
 
-#: Words whose ids a task remembers at once; then it starts anew.
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker remembers at once; then it starts anew.
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -65,6 +66,12 @@ class WordTokenizer:
         return ids, np.diff(before[first])
 
 
+@cache
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer that all tasks of one Python worker share, with its words."""
+    return WordTokenizer(definition)
+
+
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
     """Write the ids of all ``docs`` (``doc_id``, ``text``) to the new folder ``path``.
 
@@ -74,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, start, part = WordTokenizer(definition), 0, TaskContext.get().partitionId()
+        tokenizer, start, part = worker_tokenizer(definition), 0, TaskContext.get().partitionId()
         for batch in batches:
             for row, bounds, data in text_slices(batch["text"]):
                 ids, sizes = tokenizer(data, bounds)
