@@ -1,8 +1,9 @@
 """Connected components of an edge table, by alternating star contractions.
 
 Each pass points every node's larger neighbours, then its smaller ones, at the
-least node it knows. The number of passes grows with the logarithm of the
-longest path, whatever the shape, and no node's neighbours are ever gathered.
+least node it knows, until every component is a star around its least node. The
+number of passes grows with the logarithm of the longest path, whatever the
+shape, and no node's neighbours are ever gathered.
 """
 
 from __future__ import annotations
@@ -13,6 +14,15 @@ from pyspark.sql import functions as F
 from anlage.operators.keys import stage_table
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether no node has two links down, or links both up and down."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.where("down > 1 or (down = 1 and up = 1)").agg(F.count("node")).first()[0] == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` (the component's least node) for every node of
     ``edges`` (``a``, ``b``: bigint). Repeated, reversed and self edges are
@@ -20,12 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stage_table(
         edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
     )
-    seen = None
-    while True:
-        state = links.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == seen:
-            break
-        seen = state
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

@@ -336,7 +336,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         full = _full_sets(rest.select("node").distinct(), classes, docs, words)
         more = stage_table(_links_between(rest, full, limit, percent), "confirmed")
         if not more.isEmpty():
-            labels = connected_components(links.unionByName(more))
+            stars = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
+            labels = connected_components(stars.unionByName(more))
     groups = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     roots = groups.groupBy("label").agg(F.min("least").alias("component_id"))
     groups = groups.join(roots, "label").select("set_key", "label", "component_id")
