@@ -17,6 +17,7 @@ COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 ESCAPE = 15
 _PAD = 60
 _U = np.uint64
+_LIMITS = np.array([1 << 60 // int(count) for count in COUNTS[1:15]], _U)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -27,21 +28,17 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     flat[: len(values)] = values
     rows[:, :BLOCK] = flat.reshape(blocks, BLOCK)
     cells = np.append(rows.ravel(), np.zeros(_PAD, _U))
-    # the most integers that fit a word from each position on; what fits c also fits fewer
-    selector = np.full(len(cells), 14, np.uint8)
-    at = np.arange(blocks * (BLOCK + _PAD))
-    selector[cells >> _U(60) > 0] = ESCAPE
+    # the selector whose width each integer needs, then the densest one that fits all integers it would hold
+    need = (np.searchsorted(_LIMITS, cells, "right") + 1).astype(np.uint8)
+    selector, worst, seen = need.clip(14), need.copy(), 1
     for code in range(13, 0, -1):
-        count = int(COUNTS[code])
-        small = cells >> _U(60 // count) == 0
-        fits = small[at]
-        for step in range(1, count):
-            at = at[fits]
-            fits = small[at + step]
-        at = at[fits]
-        if not len(at):
+        for step in range(seen, int(COUNTS[code])):
+            np.maximum(worst[:-step], need[step:], out=worst[:-step])
+        seen = int(COUNTS[code])
+        fits = worst[: len(cells) - _PAD] <= code
+        if not fits.any():
             break
-        selector[at] = code
+        selector[: len(fits)][fits] = code
     # all blocks advance together, a word a step
     ends = np.full(blocks, BLOCK)
     if blocks:

@@ -23,6 +23,8 @@ from anlage.llm.words import WordHasher, text_slices
 
 #: Words whose ids a Python worker remembers at once; then it starts anew.
 CACHED_WORDS = 1_000_000
+#: Words encoded as one text.
+LINE_WORDS = 500
 
 
 class WordTokenizer:
@@ -43,23 +45,38 @@ class WordTokenizer:
         self.known: dict[int, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def encode_words(self, data: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places, and the number of ids of each.
+
+        Many words are encoded as one text; a token belongs to the word that it begins in.
+        """
+        words = [data[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
+        lines = [b"\n".join(words[k : k + LINE_WORDS]) for k in range(0, len(words), LINE_WORDS)]
+        ids, sizes = [], []
+        for k, (line, found) in enumerate(zip(lines, self.encode([x.decode() for x in lines], add_special_tokens=False))):
+            lengths = [len(x) + 1 for x in words[k * LINE_WORDS : (k + 1) * LINE_WORDS]]
+            characters = np.cumsum(np.frombuffer(line, np.uint8) & 0xC0 != 0x80) - 1
+            starts = characters[np.cumsum([0, *lengths[:-1]])]
+            tokens = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            ids.append(np.array(found.ids, np.uint32))
+            sizes.append(np.bincount(np.searchsorted(starts, tokens, "right") - 1, minlength=len(lengths)))
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the number of ids of each."""
         if len(self.known) > CACHED_WORDS:
             self.reset()
         hashes, at, first = self.hasher(data, bounds)
         different, shown, which = np.unique(hashes, return_index=True, return_inverse=True)
-        keys, raw = different.tolist(), data.tobytes()
+        keys = different.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.known]
         if new:
             ends = np.minimum(np.append(at[1:], len(data))[shown[new]], bounds[np.searchsorted(bounds, at[shown[new]], "right")])
-            found = self.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(at[shown[new]].tolist(), ends.tolist())], add_special_tokens=False)
-            ids = [e.ids for e in found]
-            self.known.update({keys[k]: n for n, k in enumerate(new, len(self.known))})
-            sizes = np.cumsum([len(x) for x in ids])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + sizes])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes[-1]))])
-        word = np.array([self.known[k] for k in keys], np.int64)[which.ravel()] if keys else np.zeros(0, np.int64)
+            ids, sizes = self.encode_words(data.tobytes(), at[shown[new]], ends)
+            self.known.update(zip([keys[k] for k in new], range(len(self.known), len(keys) + len(self.known))))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids])
+        word = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which.ravel()]
         counts = self.starts[word + 1] - self.starts[word]
         before = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(self.starts[word] - before[:-1], counts) + np.arange(before[-1])]
