@@ -72,6 +72,13 @@ def driver_genotypes(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def driver_alleles(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct pairs of a genotype and an allele of it that drives a gene."""
+    is_driver = is_true(F.array_contains("relationship_category_keys", F.lit(rules.driver_category)))
+    pairs = src.gxd_allelegenotype.where(is_driver).select("_genotype_key", "_allele_key")
+    return pairs.dropna().distinct()
+
+
 def with_driver_flag(samples: DataFrame, src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add boolean ``has_driver`` to rows carrying ``_genotype_key``.
 

@@ -53,13 +53,14 @@ def _strip(statement: str) -> str:
     return "\n".join(line for line in statement.splitlines() if not line.lstrip().startswith("--"))
 
 
-def refreshed_summary_sql(assay_keys: str) -> str:
-    """The full summary after refreshing ``assay_keys``: other assays keep
+def refreshed_summary_sql(assay_keys: str, before: str | None = None) -> str:
+    """The summary after refreshing ``assay_keys``: other assays keep
     their rows and keys, refreshed rows are numbered from the highest kept
-    key plus one."""
+    key plus one. ``before`` states the table to refresh, by default the full
+    summary."""
     return f"""
 WITH f AS (
-{_strip(summary_sql())}
+{before or _strip(summary_sql())}
 ),
 k AS ({assay_keys}),
 kept AS (SELECT * FROM f WHERE _assay_key NOT IN (SELECT _assay_key FROM k WHERE _assay_key IS NOT NULL)),

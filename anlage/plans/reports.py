@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from anlage.operators import audits, grains, observations, reports, samples, summary
+from anlage.operators import anatomy
 from anlage.operators.anatomy import ancestor_closure, anatomy_rollup
 from anlage.operators.changes import late_change_records as _late
 from anlage.operators.observations import restrict
@@ -222,7 +223,21 @@ def marker_pair_shared_structures(spark: SparkSession, root: str) -> DataFrame:
     return reports.marker_pair_shared_structures(_rows(spark, root))
 
 
+def _part_of(spark: SparkSession, root: str) -> DataFrame:
+    return ancestor_closure(read_table(spark, root, "voc_termedge"), "_child_term_key", "_parent_term_key")
+
+
 def expression_anatomy_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Expression per structure and stage, counting that in any of its parts."""
-    closure = ancestor_closure(read_table(spark, root, "voc_termedge"), "_child_term_key", "_parent_term_key")
-    return anatomy_rollup(summary_without_keys(load_sources(spark, root)), closure)
+    return anatomy_rollup(_rows(spark, root), _part_of(spark, root))
+
+
+def whole_part_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Samples without expression in a structure, but with it in a part."""
+    return anatomy.whole_part_conflicts(_rows(spark, root), _part_of(spark, root))
+
+
+def driver_allele_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Samples tested and active per driver allele and structure."""
+    src = load_sources(spark, root)
+    return anatomy.driver_allele_activity(summary_without_keys(src), observations.driver_alleles(src), _part_of(spark, root))

@@ -120,8 +120,11 @@ class VersionedTable:
 
     # -- reading -------------------------------------------------------------
 
-    def manifest(self) -> dict | None:
-        """The current manifest, or None before the first publish."""
+    def manifest(self, version: int | None = None) -> dict | None:
+        """The manifest of ``version``, by default the current one; None before
+        the first publish."""
+        if version is not None:
+            return json.loads(self.files.read_text(self._manifest_path(version)))
         versions = sorted(
             int(n[: -len(".json")]) for n in self.files.children(f"{self.root}/_manifests") if n.endswith(".json")
         )
@@ -129,9 +132,10 @@ class VersionedTable:
             return None
         return json.loads(self.files.read_text(self._manifest_path(versions[-1])))
 
-    def read(self, parts: list[int] | None = None) -> DataFrame:
-        """The current rows, or those of some parts only (file-level pruning)."""
-        manifest = self.manifest()
+    def read(self, parts: list[int] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of ``version`` (by default the current one), or those of
+        some parts only (file-level pruning)."""
+        manifest = self.manifest(version)
         folders = (manifest or {}).get("parts", {})
         chosen = None if parts is None else {str(p) for p in parts}
         wanted = folders if chosen is None else {k: v for k, v in folders.items() if k in chosen}
@@ -140,6 +144,11 @@ class VersionedTable:
         paths = [f"{self.root}/{rel}" for _, rel in sorted(wanted.items(), key=lambda kv: int(kv[0]))]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def changed_parts(self, old: int, new: int) -> list[int]:
+        """The parts that two versions do not store in the same folder."""
+        one, two = (self.manifest(v)["parts"] for v in (old, new))
+        return sorted(int(p) for p in one.keys() | two.keys() if one.get(p) != two.get(p))
+
     # -- writing -------------------------------------------------------------
 
     def _manifest_path(self, version: int) -> str:

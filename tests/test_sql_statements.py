@@ -2,7 +2,7 @@
 
 import pytest
 
-from anlage.operators import anatomy, audits, changes, grains, observations, refresh, samples, summary
+from anlage.operators import anatomy, audits, changes, grains, observations, refresh, samples, summary, versions
 from anlage.operators import reports as ops
 from anlage.operators.sql import summary_sql
 from anlage.plans import citations, maintenance, reports, snapshot, streams
@@ -69,6 +69,10 @@ PAIRS = {
     "expression_cache_export_lossless": (maintenance.expression_cache_export_lossless,
                                          export.EXPRESSION_CACHE_EXPORT_LOSSLESS_SQL),
     "expression_anatomy_rollup": (reports.expression_anatomy_rollup, anatomy.EXPRESSION_ANATOMY_ROLLUP_SQL),
+    "whole_part_conflicts": (reports.whole_part_conflicts, anatomy.WHOLE_PART_CONFLICTS_SQL),
+    "driver_allele_activity": (reports.driver_allele_activity, anatomy.DRIVER_ALLELE_ACTIVITY_SQL),
+    "summary_version_diff": (maintenance.summary_version_diff, versions.SUMMARY_VERSION_DIFF_SQL),
+    "expression_cache_bulk_load": (maintenance.expression_cache_bulk_load, summary_sql()),
     "citation_cache_reload": (maintenance.citation_cache_reload, citations.CITATION_CACHE_RELOAD_SQL),
     "citation_cache_reconcile": (maintenance.citation_cache_reconcile, citations.CITATION_CACHE_RECONCILE_SQL),
     "change_feed_dedup": (streams.change_feed_dedup, streams.CHANGE_FEED_DEDUP_SQL),
@@ -81,6 +85,10 @@ ODD = [
     "expression_cache_full_rebuild",
     "expression_cache_refresh_assays",
     "expression_cache_export_lossless",
+    "expression_cache_bulk_load",
+    "summary_version_diff",
+    "whole_part_conflicts",
+    "driver_allele_activity",
     "insitu_grain_notes",
     "marker_structure_expression",
     "structure_stage_gene_counts",
