@@ -76,6 +76,12 @@ class WordHasher:
         return mix(sums * _inverses[at]), at, np.searchsorted(at, bounds)
 
 
+def extend(runs: np.ndarray, hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of all runs of ``words`` words, from those of one word less; runs
+    may reach into the next text."""
+    return runs if words == 1 else mix(runs[:-1] * _STEP + hashes[words - 1 :])
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``words`` words, and each text's first run.
 

@@ -91,6 +91,20 @@ def test_template_matches_need_consistent_values(spark):
     assert decontamination.drop_contaminated(docs, bench).columns == docs.columns
 
 
+def test_copied_items_are_found_inside_texts(spark):
+    items = [
+        "What is the capital of France?",
+        "What is 12 + 7 * 3 - 48 / 6 + 5 * 2?",
+        "Which gas do most plants take in from the air?",
+        "How many of the 12 red apples did the boy eat?",
+    ]
+    texts = [f"{_prose(k)}, he asked {mark}{item}{mark} {_prose(k + 9)}" for k, item in enumerate(items) for mark in ('"', "\u201c", "")]
+    texts += [f'{_prose(5)} asked "{items[3].replace("12", "31")}" {_prose(6)}', "What is the 12 7 3 48 6 5 of France"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contaminated(_docs(spark, [*enumerate(texts, 100), *ODD]), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(100 + k, k // 3) for k in range(12)} | {(112, 3)}
+
+
 def test_personal_data_equals_plain_patterns(spark):
     texts = ["a@b.co_x@d.com \U0001f600 a@b.c.", "1.2.3.4.5.6.7.8 and 300.1.1.1", "4111 1111 1111 1111 or +49 (30) 1234-5678", "9" * 20_000]
     docs = _docs(spark, [*enumerate(texts, 20), *ODD])
