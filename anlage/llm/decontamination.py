@@ -3,9 +3,11 @@
 A text becomes a *template*: numbers, names and units turn into typed
 placeholders, the other words stay. Windows of ``WINDOW`` template words are
 hashed and joined with those of the benchmark. A question that was copied with
-other numbers or names has the same template, and its values must then map one
-to one to the values of the original: ``Tom`` may become ``Anna``, but
-everywhere. Matches that fail this are chance.
+other numbers or names has the same template, and its names must then map one
+to one to the names of the original: ``Tom`` may become ``Anna``, but
+everywhere. Matches that fail this are chance, unless ``RUN`` windows have the
+values of the original. Numbers need no such map, as two of them can be equal by
+chance.
 
 Templates tell little about short texts and rows of numbers. So runs of
 ``COPIED`` exact words, or the whole item where it is shorter, are hashed too and
@@ -113,6 +115,8 @@ def template(data: np.ndarray, bounds: np.ndarray, hasher: WordHasher, units: np
         weights = np.arange(len(at), dtype=np.uint64) - np.repeat(group, np.diff(np.append(group, len(at)))).astype(np.uint64)
         values = np.add.reduceat(values * (np.uint64(2) * weights + np.uint64(1)), group)
         kinds, first = kinds[group], np.searchsorted(group, first)
+    # the last bit tells names from other values
+    values = np.where(kinds == NAME, values | np.uint64(1), values & ~np.uint64(1))
     return Template(kinds, values, first, *exact)
 
 
@@ -222,7 +226,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     row per pair: doc_id, text_key (xxhash64 of the text), item_id, pos (the
     template word of the document where the longest match begins), n_matched
     (its windows), coverage (their share of the item's windows) and n_changed
-    (slots whose value differs from the item's: 0 for a verbatim copy).
+    (values of the item that became others: 0 for a verbatim copy).
 
     Null, empty and blank texts match nothing. ``COPIED`` exact words in a row, or
     a whole shorter item, match anywhere in a text; an item of one word is thus in
@@ -242,18 +246,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = hits.join(theirs, "window").withColumn("shift", F.col("pos") - F.col("item_pos"))
     run = ["doc_id", "text_key", "item_id", "inside", "size", "shift"]
     matched = pairs.groupBy(run).agg(
-        F.count("pos").alias("n_matched"), F.min("pos").alias("pos"), F.max("n_windows").alias("n_windows"), F.min("needed").alias("needed")
+        F.count("pos").alias("n_matched"),
+        F.min("pos").alias("pos"),
+        F.max("n_windows").alias("n_windows"),
+        F.min("needed").alias("needed"),
+        F.count_if(F.col("slots") == F.col("item_slots")).alias("n_same"),
     )
-    # every value of the item must stand for one value of the document, and the other way round
+    # every name of the item must stand for one name of the document, and the other way round
     slots = pairs.select(*run, F.explode(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))).alias("s"))
     slots = slots.select(*run, "s.a", "s.b").where("a <> 0 or b <> 0").distinct()
-    one_way = slots.groupBy(*run, "a").agg(F.count("b").alias("n"), F.max(F.expr("cast(a <> b as int)")).alias("changed"))
-    other_way = slots.groupBy(*run, "b").agg(F.count("a").alias("n"), F.lit(0).alias("changed"))
+    one_way = slots.groupBy(*run, "a").agg((F.count("b") * F.expr("a & 1")).alias("n"), F.max(F.expr("cast(a <> b as int)")).alias("changed"))
+    other_way = slots.groupBy(*run, "b").agg((F.count("a") * F.expr("b & 1")).alias("n"), F.lit(0).alias("changed"))
     slots = one_way.drop("a").unionByName(other_way.drop("b")).groupBy(run).agg(F.max("n").alias("most"), F.sum("changed").alias("n_changed"))
     found = matched.join(slots, [matched[c].eqNullSafe(slots[c]) for c in run], "left").select(
-        *(matched[c] for c in run), "n_matched", "pos", "n_windows", "needed", F.coalesce("most", F.lit(1)).alias("most"), F.coalesce("n_changed", F.lit(0)).alias("n_changed")
+        *(matched[c] for c in run), "n_matched", "pos", "n_windows", "needed", "n_same", F.coalesce("most", F.lit(1)).alias("most"), F.coalesce("n_changed", F.lit(0)).alias("n_changed")
     )
-    found = found.where((F.col("n_matched") >= F.col("needed")) & (F.col("most") == 1))
+    found = found.where((F.col("n_matched") >= F.col("needed")) & ((F.col("most") <= 1) | (F.col("n_same") >= RUN)))
     best = F.max_by(F.struct("pos", "n_matched", (F.col("n_matched") / F.col("n_windows")).alias("coverage"), "n_changed"), F.struct("n_matched", -F.col("n_changed"), -F.col("pos")))
     return found.groupBy("doc_id", "text_key", "item_id").agg(best.alias("m")).select("doc_id", "text_key", "item_id", "m.*")
 

@@ -91,6 +91,16 @@ def test_template_matches_need_consistent_values(spark):
     assert decontamination.drop_contaminated(docs, bench).columns == docs.columns
 
 
+def test_one_odd_value_leaves_a_match(spark):
+    long = "the boy put 12 apples on the table and " + _prose(3, 20) + " then he took 12 of them back to the shop"
+    pears = "a boy has 2 apples and 2 pears in the bag that he takes to school with him"
+    names = f"so Anna went to the shop and {_prose(4, 20)} before Anna came home with some of the bread"
+    bench = spark.createDataFrame([(1, long), (2, pears), (3, names)], "item_id long, text string")
+    docs = [(20, long.replace("took 12", "took 13")), (21, pears.replace("2 apples and 2", "3 apples and 5")), (22, names.replace("before Anna", "before Eve"))]
+    found = {(r["doc_id"], r["item_id"]): r["n_changed"] for r in decontamination.contaminated(_docs(spark, docs), bench).collect()}
+    assert found == {(20, 1): 1, (21, 2): 1, (22, 3): 1}
+
+
 def test_copied_items_are_found_inside_texts(spark):
     items = [
         "What is the capital of France?",
