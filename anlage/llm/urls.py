@@ -5,23 +5,26 @@ up to ``ORDER`` earlier ones, one learned from accepted URLs and one from
 rejected ones. Each order is smoothed with the next lower one by its number of
 different continuations (Witten-Bell). The difference of the two log-likelihoods
 per character is compared with a limit that is calibrated on a held-back eighth.
+
+The models are Spark tables with a row for every character sequence, however
+rare, and URLs are scored by a join with them. So the models grow with the input.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from anlage.operators.keys import stage_table
+
 ORDER = 5
-#: Least share of all characters for a sequence to be kept: at most
-#: (ORDER + 1) / LEAST_SHARE sequences of a class reach the driver and the tasks.
-LEAST_SHARE = 1e-5
+#: Log-likelihood differences are added as whole multiples of 1 / UNIT, so their order doesn't matter.
+UNIT = 1 << 32
+_START, _END = "\x02", "\x03"
 _A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -47,99 +50,91 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.get(fits, F.lit(0))["rule"]
 
 
-def _sequences(url: str) -> Iterator[str]:
-    """Every character with each of its contexts, after a start mark."""
-    text = f"\x02{url}\x03"
-    for end in range(2, len(text) + 1):
-        for size in range(1, min(ORDER + 1, end) + 1):
-            yield text[end - size : end]
-
-
-@dataclass(frozen=True)
-class CharacterModel:
-    """Chances of known sequences' last characters, and the weight that each
-    context leaves to the next shorter one."""
-
-    chances: dict[str, float]
-    weights: dict[str, float]
-
-    @classmethod
-    def build(cls, counts: dict[str, int]) -> CharacterModel:
-        after, kinds = defaultdict(int), defaultdict(int)
-        for text, n in counts.items():
-            after[text[:-1]] += n
-            kinds[text[:-1]] += 1
-        weights = {c: kinds[c] / (after[c] + kinds[c]) for c in after}
-        chances: dict[str, float] = {}
-        for text in sorted(counts, key=len):
-            shorter = chances.get(text[1:], 1 / 256) if len(text) > 1 else 1 / 256
-            context = text[:-1]
-            chances[text] = (counts[text] + kinds[context] * shorter) / (after[context] + kinds[context])
-        return cls(chances, weights)
-
-    def log_likelihood(self, url: str) -> float:
-        text, total = f"\x02{url}\x03", 0.0
-        for end in range(2, len(text) + 1):
-            weight = 1.0
-            for begin in range(max(0, end - ORDER - 1), end):
-                chance = self.chances.get(text[begin:end])
-                if chance is not None:
-                    break
-                weight *= self.weights.get(text[begin : end - 1], 1.0)
-            total += math.log(weight * (chance or 1 / 256))
-        return total
-
-
-@dataclass(frozen=True)
-class UrlFilter:
-    accepted: CharacterModel
-    rejected: CharacterModel
-    limit: float = 0.0
+def _spans(address: str) -> list[str]:
+    """Every character of an address, and its end, with the ``ORDER`` before it."""
+    text = f"{_START * ORDER}{address}{_END}"
+    return [text[k : k + ORDER + 1] for k in range(len(address) + 1)]
 
-    def ratio(self, url: str) -> float:
-        return (self.accepted.log_likelihood(url) - self.rejected.log_likelihood(url)) / (len(url) + 1)
 
-
-def ratios(model: UrlFilter):
-    """A column function: address to its log-likelihood difference per character."""
-
-    @F.pandas_udf("double")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.fillna("").map(model.ratio).astype(float)
-
-    return run
-
-
-def train(examples: DataFrame) -> UrlFilter:
-    """Learn from ``address`` and ``accepted`` (boolean) of all ``examples``.
-
-    Sequences are counted on all rows outside the held-back eighth. Without
-    examples of a class its model is uniform.
-    """
-    examples = examples.where("address is not null and accepted is not null").select("address", "accepted")
-    back = F.pmod(F.xxhash64("address"), F.lit(8)) == 0
+def _sequences(addresses: DataFrame) -> DataFrame:
+    """text, good and bad: how often each character with each of its contexts
+    comes in accepted and in rejected examples. Those of other addresses have 0."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for accepted, urls in frame.groupby("accepted")["address"]:
-                counts = Counter(s for url in urls for s in _sequences(url))
-                yield pd.DataFrame({"accepted": accepted, "text": list(counts), "n": list(counts.values())})
-
-    counts = examples.where(~back).mapInPandas(count, "accepted boolean, text string, n long").groupBy("accepted", "text").agg(F.sum("n").alias("n"))
-    totals = examples.where(~back).groupBy("accepted").agg(F.sum(F.length("address") + 1).alias("total"))
-    kept = counts.join(F.broadcast(totals), "accepted").where(F.col("n") >= LEAST_SHARE * F.col("total")).select("accepted", "text", "n").toPandas()
-    models = [CharacterModel.build(dict(zip(k["text"], k["n"]))) for k in (kept[kept["accepted"]], kept[~kept["accepted"].astype(bool)])]
-    model = UrlFilter(*models)
-    steps = F.round(ratios(model)("address") * 100).cast("long").alias("step")
-    table = examples.where(back).select("accepted", steps).groupBy("step").agg(F.sum(F.col("accepted").cast("int")).alias("good"), F.count("step").alias("n")).toPandas()
+            spans = (Counter(), Counter(), Counter())
+            for address, kind, n in zip(frame["address"], frame["kind"], frame["n"]):
+                counts = spans[kind]
+                for span in _spans(address):
+                    counts[span] += n
+            found = defaultdict(lambda: [0, 0, 0])
+            for kind, counts in enumerate(spans):
+                for span, n in counts.items():
+                    for begin in range(ORDER + 1):
+                        found[span[begin:]][kind] += n
+            yield pd.DataFrame({"text": list(found), "good": [n[1] for n in found.values()], "bad": [n[2] for n in found.values()]})
+
+    return addresses.select("address", "kind", "n").mapInPandas(count, "text string, good long, bad long").groupBy("text").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+
+
+def _differences(sequences: DataFrame) -> DataFrame:
+    """span and difference: how much likelier, as a logarithm in 1 / UNIT, the last
+    character of each longest sequence is in accepted than in rejected URLs."""
+    size = F.length("text")
+    context = Window.partitionBy(F.expr("left(text, length(text) - 1)"), size)
+    # before the start there is nothing to learn: such contexts leave all to the shorter one
+    learned = ~F.col("text").startswith(_START * 2)
+    parts = {}
+    for name in ("good", "bad"):
+        kinds = F.count_if(F.col(name) > 0).over(context)
+        total = F.sum(name).over(context) + kinds
+        known = learned & (total > 0)
+        parts[f"{name}_own"] = F.when(known, F.col(name) / total).otherwise(0.0)
+        parts[f"{name}_rest"] = F.when(known, kinds / total).otherwise(1.0)
+    parts = stage_table(sequences.select("text", size.alias("size"), *(c.alias(k) for k, c in parts.items())), "url-sequences")
+
+    chances = None
+    for length in range(1, ORDER + 2):
+        level = parts.where(F.col("size") == length)
+        if chances is None:
+            level = level.withColumns({"good": F.lit(1 / 256), "bad": F.lit(1 / 256)})
+        else:
+            level = level.withColumn("shorter", F.substring("text", 2, ORDER)).join(chances.withColumnRenamed("text", "shorter"), "shorter")
+        chances = level.select("text", *(F.expr(f"{k}_own + {k}_rest * {k}").alias(k) for k in ("good", "bad")))
+    return chances.select(F.col("text").alias("span"), F.round((F.log("good") - F.log("bad")) * UNIT).cast("long").alias("difference"))
+
+
+def ratios(addresses: DataFrame) -> DataFrame:
+    """address_key and ratio, the log-likelihood difference per character, of all
+    ``addresses``: distinct address with address_key, n (its rows) and kind (1 for
+    accepted examples, 2 for rejected ones, 0 for those not to learn from)."""
+
+    def spans(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # one row for each span of a batch, so spans that all URLs share are few rows in the join
+        for frame in frames:
+            keys = defaultdict(list)
+            for key, address in zip(frame["address_key"], frame["address"]):
+                for span in _spans(address):
+                    keys[span].append(key)
+            yield pd.DataFrame({"span": list(keys), "keys": list(keys.values())})
+
+    held = addresses.select("address_key", "address").mapInPandas(spans, "span string, keys array<long>")
+    terms = held.join(_differences(_sequences(addresses)), "span").select(F.explode("keys").alias("address_key"), "difference")
+    return terms.groupBy("address_key").agg((F.sum("difference") / UNIT / F.count("difference")).alias("ratio"))
+
+
+def best_limit(examples: DataFrame) -> float:
+    """The ratio that parts accepted from rejected ``examples`` (accepted, ratio,
+    n rows) best, in steps of 1/100; 0 where a class is missing."""
+    steps = F.round(F.col("ratio") * 100).cast("long").alias("step")
+    table = examples.groupBy(steps).agg(F.sum(F.col("accepted").cast("int") * F.col("n")).alias("good"), F.sum("n").alias("n")).toPandas()
     if not len(table) or not 0 < table["good"].sum() < table["n"].sum():
-        return model
+        return 0.0
     table = table.sort_values("step", ignore_index=True)
     bad = table["n"] - table["good"]
     right = (bad.cumsum() - bad) / bad.sum() + table["good"][::-1].cumsum()[::-1] / table["good"].sum()
     best = int(right.idxmax())
-    return UrlFilter(*models, (table["step"][max(best - 1, 0)] + table["step"][best]) / 200)
+    return float(table["step"][max(best - 1, 0)] + table["step"][best]) / 200
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -154,7 +149,15 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     parts = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.expr("cast(map() as map<string,string>)")
     ruled = verdicts[F.col("rule")]
-    address = F.concat("host", "path")
-    model = train(parts.select(address.alias("address"), (ruled == "allow").alias("accepted")))
-    scored = parts.withColumn("ratio", ratios(model)(address))
-    return scored.withColumn("verdict", F.coalesce(ruled, F.when(F.col("ratio") >= model.limit, "allow").otherwise("block")))
+    parts = parts.withColumns({"_ruled": ruled, "_address": F.concat("host", "path")}).withColumn("_key", F.xxhash64("_address"))
+    # the same address always has the same rule
+    known = parts.groupBy(F.col("_key").alias("address_key"), F.col("_address").alias("address")).agg(F.first("_ruled").alias("ruled"), F.count("_key").alias("n"))
+    back = F.pmod("address_key", F.lit(8)) == 0
+    kind = F.when(back | F.col("ruled").isNull(), 0).when(F.col("ruled") == "allow", 1).otherwise(2)
+    known = stage_table(known.withColumns({"back": back, "kind": kind}), "url-addresses")
+    scores = stage_table(ratios(known), "url-ratios")
+    held_back = known.where("back and ruled is not null").join(scores, "address_key")
+    limit = best_limit(held_back.select((F.col("ruled") == "allow").alias("accepted"), "ratio", "n"))
+    scored = parts.drop("ratio").join(scores.withColumnRenamed("address_key", "_key"), "_key")
+    verdict = F.coalesce("_ruled", F.when(F.col("ratio") >= limit, "allow").otherwise("block"))
+    return scored.withColumn("verdict", verdict).drop("_key", "_address", "_ruled")

@@ -151,6 +151,15 @@ def test_url_rules_and_model(spark):
     assert (got[163]["verdict"], got[164]["verdict"]) == ("allow", "block")
 
 
+def test_rare_url_parts_count_however_many_urls_there_are(spark):
+    # two of 4,000 long addresses in each class hold the telling part
+    long = "".join(chr(97 + k % 26) for k in range(120))
+    urls_ = [f"https://{side}.org/{long}/{'qzq' if side == 'a' and k < 2 else 'xjx' if k < 2 else 'the'}/{k}" for side in "ab" for k in range(4000)]
+    pages = spark.createDataFrame(list(enumerate([*urls_, "https://c.org/qzq/", "https://c.org/xjx/"])), "page_id long, url string")
+    got = {r["page_id"]: r["ratio"] for r in urls.judge(pages, {"a.org/": "allow", "b.org/": "block"}).where("page_id >= 8000").collect()}
+    assert got[8000] > 0.1 and got[8001] < -0.1
+
+
 @pytest.mark.parametrize("label", ["quality", "toxic"])
 def test_classifiers_learn_and_score_held_out_rows(spark, data_dir, label):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
