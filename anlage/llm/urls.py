@@ -142,14 +142,14 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     ``rules`` map ``host/path`` to ``allow`` or ``block`` and decide where they
     fit. They also supply the examples from which the two models learn to judge
-    all other URLs. Null and malformed URLs have empty parts and are judged like
-    any other. Columns of ``pages`` with the same names are replaced.
+    all other URLs, by the whole URL with its query. Null URLs are judged as empty
+    ones. Columns of ``pages`` with the same names are replaced.
     """
     parts = pages.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
     parts = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.expr("cast(map() as map<string,string>)")
     ruled = verdicts[F.col("rule")]
-    parts = parts.withColumns({"_ruled": ruled, "_address": F.concat("host", "path")}).withColumn("_key", F.xxhash64("_address"))
+    parts = parts.withColumns({"_ruled": ruled, "_address": F.coalesce("url", F.lit(""))}).withColumn("_key", F.xxhash64("_address"))
     # the same address always has the same rule
     known = parts.groupBy(F.col("_key").alias("address_key"), F.col("_address").alias("address")).agg(F.first("_ruled").alias("ruled"), F.count("_key").alias("n"))
     back = F.pmod("address_key", F.lit(8)) == 0

@@ -151,6 +151,15 @@ def test_url_rules_and_model(spark):
     assert (got[163]["verdict"], got[164]["verdict"]) == ("allow", "block")
 
 
+def test_urls_without_scheme_and_queries_are_judged(spark):
+    known = [f"https://good{k}.org/a?read=book{k}" for k in range(60)] + [f"https://bad{k}.biz/a?win=cash{k}" for k in range(60)]
+    new = ["books.org/a", "cash.biz/a", "https://new.net/a?read=book", "https://new.net/a?win=cash"]
+    rules = {f"good{k}.org/": "allow" for k in range(60)} | {f"bad{k}.biz/": "block" for k in range(60)}
+    pages = spark.createDataFrame(list(enumerate(known + new)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge(pages, rules).collect()}
+    assert [got[k] for k in range(120, 124)] == ["allow", "block"] * 2
+
+
 def test_rare_url_parts_count_however_many_urls_there_are(spark):
     # two of 4,000 long addresses in each class hold the telling part
     long = "".join(chr(97 + k % 26) for k in range(120))
