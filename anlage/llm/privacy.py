@@ -1,11 +1,11 @@
 """Personal data: identifiers by their form, and words that give them away.
 
 Emails, IP addresses, card and phone numbers are found by patterns and checks.
-A word near such an identifier can reveal it too, say a user name beside an
-address. How much it does is estimated from the whole corpus, as the pointwise
+A word can reveal such an identifier too, say a user name that stands beside an
+address in one text and alone in others. Words near identifiers are candidates. How much it does is estimated from the whole corpus, as the pointwise
 mutual information of the word and the identifier, relative to the information
 that the identifier itself carries: 1 means that every text with the word also
-has the identifier. Words above ``DISCLOSURE`` are removed with it.
+has the identifier. Words above ``DISCLOSURE`` are removed wherever they stand.
 
 All work is done by Spark's own functions; no Python runs on the executors.
 """
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from anlage.operators.keys import stage_table
 
 DISCLOSURE = 0.9
-#: Least number of texts in which a word must stand near an identifier.
+#: Least number of different texts that must hold both a word and an identifier.
 SUPPORT = 3
-#: Characters on either side of an identifier in which words are judged.
+#: Characters on either side of an identifier whose words become candidates.
 CONTEXT = 48
 
 # The patterns take whole runs at once and begin only where a run begins or the
@@ -34,7 +34,7 @@ WORD = r"(?<=\P{L})\p{L}{4,}+(?=\P{L})"
 KINDS = ("email", "ip", "card", "phone", "term")
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """begin, end (characters from 0, end exclusive) and value of all matches.
 
     The text between the matches gives their places.
@@ -110,57 +110,60 @@ def personal_data(docs: DataFrame) -> DataFrame:
     padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
 
     def near(span: Column) -> Column:
-        """Words on both sides of an identifier; places count the added space."""
+        """Words on both sides of an identifier, each with it."""
         left = F.greatest(span["begin"] + 1 - CONTEXT, F.lit(0))
 
         def side(begin: Column, end: Column) -> Column:
             part = F.substring(padded, (begin + 1).cast("int"), (end - begin).cast("int"))
             return F.transform(
-                _matches(part, WORD),
-                lambda w: F.struct(
-                    (begin + w["begin"] - 1).alias("begin"),
-                    (begin + w["end"] - 1).alias("end"),
-                    w["value"].alias("value"),
-                    F.xxhash64(F.lower(w["value"])).alias("word"),
-                    F.xxhash64(F.lower(span["value"])).alias("entity"),
-                ),
+                F.regexp_extract_all(part, F.lit(WORD), F.lit(0)),
+                lambda w: F.struct(F.xxhash64(F.lower(w)).alias("word"), F.xxhash64(F.lower(span["value"])).alias("entity")),
             )
 
         return F.concat(side(left, span["begin"] + 1), side(span["end"] + 1, span["end"] + 1 + CONTEXT))
 
-    spans = F.col("spans")
-    words = F.filter(F.flatten(F.transform(spans, near)), lambda w: ~F.exists(spans, lambda s: (s["begin"] < w["end"]) & (w["begin"] < s["end"])))
+    words = F.array_distinct(F.flatten(F.transform("spans", near)))
     rows = stage_table(found.select("doc_id", "text_key", "spans", F.when(F.size("spans") > 0, words).alias("words")), "identifiers")
+    telling = _telling_words(docs.select("doc_id", text.alias("text")), rows)
 
-    # texts that hold each word, each identifier, and each word near each identifier
+    # the forms in which telling words stand in a text make a pattern for their places
+    at = docs["doc_id"].eqNullSafe(telling["_id"]) & (F.xxhash64(text) == telling["_key"])
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("forms", "|"), F.lit(r")(?!\p{L})"))
+    terms = docs.join(telling, at).select("_id", "_key", "text", pattern.alias("pattern")).dropDuplicates(["_id", "_key"])
+    terms = terms.select("_id", "_key", _matches(F.col("text"), F.col("pattern")).alias("terms"))
+    at = rows["doc_id"].eqNullSafe(terms["_id"]) & (rows["text_key"] == terms["_key"])
+    apart = F.filter("terms", lambda w: ~F.exists("spans", lambda s: (s["begin"] < w["end"]) & (w["begin"] < s["end"])))
+    apart = F.transform(apart, lambda w: F.struct(w["begin"].alias("begin"), F.lit(4).alias("kind"), w["end"].alias("end"), w["value"].alias("value")))
+    every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart)))
+    return rows.join(terms, at, "left").select("doc_id", "text_key", every.alias("spans"))
+
+
+def _telling_words(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """_id, _key and forms: the words of each text that reveal an identifier,
+    whether or not the text holds it, as they are written there."""
     total = rows.count()
     vocabulary = F.array_distinct(F.split(F.lower("text"), r"\P{L}++"))
     by_word = docs.select(F.explode(vocabulary).alias("w")).where("length(w) >= 4").groupBy(F.xxhash64("w").alias("word")).agg(F.count("w").alias("n_word"))
-    by_entity = (
-        rows.select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(F.lower(s["value"]))))).alias("entity"))
-        .groupBy("entity")
-        .agg(F.count("entity").alias("n_entity"))
-    )
-    pairs = (
-        rows.select("text_key", F.explode(F.array_distinct(F.transform("words", lambda w: F.struct(w["word"].alias("word"), w["entity"].alias("entity"))))).alias("p"))
-        .groupBy("p.word", "p.entity", "text_key")
-        .agg(F.count("text_key").alias("copies"))
-        .groupBy("word", "entity")
-        .agg(F.sum("copies").alias("n_both"), F.count("text_key").alias("texts"))
-        .where(F.col("texts") >= SUPPORT)
-    )
-    told = F.log(F.col("n_both") * total / (F.col("n_word") * F.col("n_entity")))
-    telling = pairs.join(by_word, "word").join(by_entity, "entity").where(told >= DISCLOSURE * F.log(total / F.col("n_entity"))).select("word", "entity")
-
-    near_words = rows.where("size(words) > 0").select("doc_id", "text_key", F.explode("words").alias("w")).select("doc_id", "text_key", "w.*")
-    terms = (
-        near_words.join(telling, ["word", "entity"], "left_semi")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.collect_set(F.struct("begin", F.lit(4).alias("kind"), "end", "value")).alias("terms"))
-    )
-    at = rows["doc_id"].eqNullSafe(terms["_id"]) & (rows["text_key"] == terms["_key"])
-    every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms")))
-    return rows.join(terms, at, "left").select("doc_id", "text_key", every.alias("spans"))
+    holders = rows.select("text_key", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(F.lower(s["value"]))))).alias("entity"))
+    holders = holders.groupBy("entity", "text_key").agg(F.count("text_key").alias("copies"))
+    by_entity = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("text_key").alias("texts")).where(F.col("texts") >= SUPPORT).drop("texts")
+
+    def telling(n_both: Column) -> Column:
+        return F.log(n_both * total / (F.col("n_word") * F.col("n_entity"))) >= DISCLOSURE * F.log(total / F.col("n_entity"))
+
+    near = rows.select(F.explode("words").alias("p")).select("p.word", "p.entity").distinct()
+    # at most all texts of the rarer one hold both: pairs that fail even so need no count
+    pairs = near.join(by_entity, "entity").join(by_word, "word").where(telling(F.least("n_word", "n_entity")) & (F.col("n_word") >= SUPPORT))
+    pairs = stage_table(pairs, "word-candidates")
+
+    forms = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split("text", r"\P{L}++"))).alias("form"))
+    forms = forms.where("length(form) >= 4").withColumn("word", F.xxhash64(F.lower("form")))
+    forms = stage_table(forms.join(pairs.select("word").distinct(), "word", "left_semi"), "word-places")
+    both = forms.select("word", "text_key").distinct().join(pairs, "word").join(holders, ["entity", "text_key"])
+    both = both.groupBy("word", "entity", "n_word", "n_entity").agg(F.sum("copies").alias("n_both"), F.count("text_key").alias("texts"))
+    words = both.where((F.col("texts") >= SUPPORT) & telling(F.col("n_both"))).select("word").distinct()
+    found = forms.join(words, "word", "left_semi").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    return found.agg(F.collect_set("form").alias("forms"))
 
 
 def listed(spans: Column) -> Column:

@@ -133,6 +133,16 @@ def test_words_that_reveal_an_identifier_are_spans(spark):
     assert {s["value"] for s in spans} == {"quillfeather"} and len(spans) == 5
 
 
+def test_revealing_words_are_spans_wherever_they_stand(spark):
+    far = _prose(77, 40)
+    rows = [(0, f"{_prose(0, 20)} Quillfeather at q@example.org now. {far} So Quillfeather left")]
+    rows += [(k, f"{_prose(k, 20)} Quillfeather left. {far} {_prose(k + 50, 20)} q@example.org") for k in range(1, 30)]
+    rows += [(30, "Here quillfeather stands alone")] + [(k, f"{far} left now {_prose(k, 20)}") for k in range(40, 400)]
+    got = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == 4] for r in privacy.personal_data(_docs(spark, rows)).collect()}
+    assert got[0] == ["Quillfeather"] * 2 and all(got[k] == ["Quillfeather"] for k in range(1, 30)) and got[30] == ["quillfeather"]
+    assert not any(got[k] for k in range(40, 400))
+
+
 def test_license_notices(spark):
     rows = [(k, f"{_prose(k)} {notice} {_prose(k + 9)}") for k, notice in enumerate(["Released under the MIT License.", "All rights reserved.", ""])]
     found = {(r["doc_id"], r["license"]) for r in licenses.license_notices(_docs(spark, rows + ODD)).collect()}
