@@ -6,7 +6,8 @@ and each stretch of a license template of that size is a set of word pairs with
 three words, the shortest possible, shares 2 of 7 pairs with a window around it,
 which is found with a probability of 1 - (5/7) ** 16 = 99.5 %; one of five words
 or more is missed less than once in 7000. A candidate counts when the text
-around it holds at least ``CONTAINED`` of the template's word pairs.
+around it holds at least ``CONTAINED`` of the template's word pairs, unless
+another template fits better and explains all of these pairs.
 
 Everything is built from Spark's own functions.
 """
@@ -42,6 +43,42 @@ TEMPLATES = {
     "CC-BY-4.0": ["licensed under a Creative Commons Attribution 4.0 International License"],
     "all-rights-reserved": ["All rights reserved"],
 }
+_GNU = {"GPL": ("General", "2.0", "3.0"), "LGPL": ("Lesser General", "2.1", "3.0"), "AGPL": ("Affero General", "3.0")}
+_MORE = {
+    "MIT": ["Licensed under the MIT License"],
+    "BSD": ["Licensed under the BSD License"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License, version 2.0",
+    ],
+    "ISC": [
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "CC0-1.0": ["CC0 1.0 Universal", "released under CC0 1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain", "released under the Unlicense"],
+}
+for _name, (_title, *_versions) in _GNU.items():
+    for _version in _versions:
+        _short = _version.removesuffix(".0")
+        _MORE[f"{_name}-{_version}"] = [
+            f"licensed under the GNU {_title} Public License, version {_short}",
+            f"under the terms of the GNU {_title} Public License as published by the Free Software Foundation, either version {_short} of the License",
+            f"under the terms of the GNU {_title} Public License as published by the Free Software Foundation; version {_short} of the License",
+        ]
+for _parts, _title in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial"}.items():
+    for _version, _area in {"3.0": "Unported", "4.0": "International"}.items():
+        _MORE[f"CC-{_parts}-{_version}"] = [
+            f"Licensed under CC {_parts} {_version}",
+            f"licensed under a Creative Commons {_title} {_version} {_area} License",
+        ]
+for _name, _texts in _MORE.items():
+    _known = TEMPLATES.setdefault(_name, [])
+    _known += [t for t in _texts if t not in _known]
+#: Licenses whose SPDX identifiers differ from the names here.
+_TAGS = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"], "all-rights-reserved": []}
+for _name, _texts in TEMPLATES.items():
+    _texts += [f"SPDX-License-Identifier: {tag}" for tag in _TAGS.get(_name, [_name])]
 
 _random = random.Random(8)
 _MASKS = [_random.getrandbits(64) - (1 << 63) for _ in range(SAMPLES)]
@@ -70,8 +107,8 @@ def license_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES
 
     Returns doc_id, license, template (its number in the license's list), word
     (where the first candidate window begins) and containment (share of the
-    template's word pairs found). Templates that differ in a word, such as a version,
-    may both be returned; the higher containment tells. Texts of fewer than two words, null texts
+    template's word pairs found). Of templates that differ in a word, such as a version,
+    the one that fits better is returned. Texts of fewer than two words, null texts
     among them, have no notices. Of repeated rows one is returned.
     """
     spark, size = docs.sparkSession, WINDOW - 1
@@ -102,5 +139,13 @@ def license_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES
     )
     notice = ["doc_id", "text_key", "license", "template"]
     found = hits.groupBy(*notice, "n", "pair").agg(F.min("word").alias("word"))
-    found = found.groupBy(*notice, "n").agg(F.min("word").alias("word"), (F.count("pair") / F.col("n")).alias("containment"))
-    return found.where(F.col("containment") >= CONTAINED).select("doc_id", "license", "template", "word", "containment")
+    found = found.groupBy(*notice, "n").agg(F.min("word").alias("word"), (F.count("pair") / F.col("n")).alias("containment"), F.collect_set("pair").alias("pairs"))
+    fits = F.collect_list(F.struct("license", "template", "word", "containment", "pairs"))
+    # at most one entry for each template
+    texts = found.where(F.col("containment") >= CONTAINED).groupBy("doc_id", "text_key").agg(fits.alias("all"))
+
+    def explained(a: Column) -> Column:
+        return F.exists("all", lambda b: (b["containment"] > a["containment"]) & (F.size(F.array_except(a["pairs"], b["pairs"])) == 0))
+
+    best = texts.select("doc_id", F.explode(F.filter("all", lambda a: ~explained(a))).alias("m"))
+    return best.select("doc_id", "m.license", "m.template", "m.word", "m.containment")

@@ -149,6 +149,24 @@ def test_license_notices(spark):
     assert found == {(0, "MIT"), (1, "all-rights-reserved")}
 
 
+def test_common_licenses_and_versions_are_told_apart(spark):
+    notices = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "SPDX-License-Identifier: ISC": "ISC",
+        "released under the Unlicense": "Unlicense",
+        "CC0 1.0 Universal": "CC0-1.0",
+    }
+    rows = [(k, f"{_prose(k)} {notice}. {_prose(k + 9)}") for k, notice in enumerate(notices)]
+    found = {(r["doc_id"], r["license"]) for r in licenses.license_notices(_docs(spark, rows)).collect()}
+    assert found == set(enumerate(notices.values()))
+
+
 def test_url_rules_and_model(spark):
     good = [f"https://www.books{k}.org/read/{k}" for k in range(80)]
     bad = [f"http://win-cash{k}.biz/casino?x={k}" for k in range(80)]
