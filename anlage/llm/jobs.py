@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anlage.llm import (
+    alignment,
     decontamination,
     licenses,
     near_duplicates,
@@ -119,3 +120,16 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
     counts = [number(kind) for kind in range(4)]
     return found.select("doc_id", *counts, F.sha2(privacy.listed(base), 256).alias("base_sha256"), privacy.listed(F.col("spans")).alias("spans"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how
+    common the links between their tokens are in all documents.
+
+    Both are read from the folder that ``TOKENIZER_DIR`` names.
+    """
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    return alignment.link_support(read(spark, root, "documents"), *files).withColumnRenamed("groups", "groups_sha256")

@@ -25,6 +25,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
 
 
+def known_share(labels: DataFrame, label: str) -> float | None:
+    """Share of label 1 among the labelled rows outside the held-out fold; None without any."""
+    return labels.where(F.col(label).isin(0, 1) & ~held_out()).agg(F.avg(label)).first()[0]
+
+
 def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anlage.llm.labelled import calibrate, logistic, training_sample
+from anlage.llm.labelled import calibrate, known_share, logistic, training_sample
 from anlage.llm.words import WordHasher, text_slices
 
 FEATURES = 9
@@ -182,7 +182,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     sample = training_sample(docs, labels, label, most)
     rows = sample.mapInArrow(run, "doc_id long, y int, lines binary").toPandas()
     rows = rows.sort_values(["doc_id", "lines"], ignore_index=True)
-    known = labels.where(f"{label} in (0, 1)").agg({label: "avg"}).first()[0]
+    known = known_share(labels, label)
     prior = 0.5 if known is None else float(known)
     if not len(rows) or rows["y"].nunique() < 2:
         return LineField(np.zeros(3 * FEATURES), np.zeros((2, 2)), 0.0, float(np.log((prior + 1e-3) / (1.001 - prior))), prior)

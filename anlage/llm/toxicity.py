@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anlage.llm.labelled import calibrate, training_sample
+from anlage.llm.labelled import calibrate, known_share, training_sample
 
 SAMPLE_DOCS = 4000
 SHORTEST, LONGEST = 4, 10
@@ -149,7 +149,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
         lexicon = Lexicon(weights, tuple(exceptions) + tuple(sorted(harmless)))
     rows = sample.select("y", densities(lexicon)("text").alias("density")).toPandas().sort_values(["y", "density"])
     slope, offset = calibrate(rows["density"].to_numpy(), rows["y"].to_numpy())
-    rate = labels.where(f"{label} in (0, 1)").agg({label: "avg"}).first()[0]
+    rate = known_share(labels, label)
     if len(sizes) == 2:
         share = rows["y"].mean()
         offset += math.log((rate + 1e-3) / (1.001 - rate)) - math.log(share / (1 - share))

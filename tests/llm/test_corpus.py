@@ -218,3 +218,12 @@ def test_odd_and_empty_tables_pass_every_stage(spark, workdir):
             docs = stage(spark, spark.createDataFrame(rows, fields), workdir)
             assert docs.count() >= (len(set(ODD)) - 1 if rows and name == "packing" else 0)
             assert name == "packing" or re.split(r"\W+", " ".join(docs.columns)) == [f.split()[0] for f in fields.split(", ")]
+
+
+def test_labels_of_the_held_out_fold_change_nothing(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("documents", "labels"))
+    hidden = F.expr("crc32(cast(cast(doc_id as string) as binary)) % 4 = 2")
+    turned = labels.select("doc_id", *[F.when(hidden, 1).otherwise(F.col(c)).alias(c) for c in ("quality", "toxic")])
+    assert toxicity.learn(docs, labels) == toxicity.learn(docs, turned)
+    one, two = quality.train(docs, labels), quality.train(docs, turned)
+    assert (one.offset, one.slope, one.prior) == (two.offset, two.slope, two.prior)
