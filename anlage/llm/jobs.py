@@ -11,6 +11,7 @@ from anlage.llm import (
     alignment,
     decontamination,
     licenses,
+    mixing,
     near_duplicates,
     packing,
     privacy,
@@ -21,6 +22,7 @@ from anlage.llm import (
     urls,
 )
 from anlage.llm.labelled import held_out
+from anlage.operators.keys import stage_table
 from anlage.session import scratch_path
 from anlage.sources.catalog import table_path
 
@@ -34,6 +36,8 @@ URL_RULES = {
 #: Permitted sequence lengths and their costs: attention makes long ones dearer.
 SEQUENCE_COSTS = {size: size * (1 + size / 65536) for size in (2048, 4096, 8192, 16384)}
 END_ID = 1
+#: Weights of the sources in the mix, in turn; its size as a share of the corpus, and how often a source may be used.
+MIX_WEIGHTS, MIX_SHARE, MIX_ROUNDS = [3, 1, 2], 1.5, 2
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -133,3 +137,11 @@ def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
         with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
             files.append(file.read())
     return alignment.link_support(read(spark, root, "documents"), *files).withColumnRenamed("groups", "groups_sha256")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    words = F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
+    docs = stage_table(read(spark, root, "documents").select("doc_id", "source", words.alias("size")), "document-sizes")
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return mixing.mix(docs, mixing.source_targets(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_ROUNDS)).select("doc_id", "size", "source_size", "target", "taken")
