@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
-from typing import NamedTuple
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from anlage.operators.keys import stage_table
 
 #: Words that a Python worker remembers at once; then it starts anew.
 CACHED_WORDS = 500_000
+#: Pairs whose counts go to every task; more are joined by a shuffle.
+SENT_PAIRS = 2_000_000
 #: Characters of the texts aligned together.
 SLICE = 1 << 20
 #: A blank between two visible characters: both tokenizers start a token there.
@@ -46,36 +49,34 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     while open_:
         low, high, first, last = open_.pop()
         middle = (low + high) // 2
-        for away in range(max(middle - low, high - 1 - middle) + 1):
-            for i in {middle - away, middle + away}:
-                if low <= i < high:
-                    j = bisect_left(b, a[i], first, last)
-                    if j < last and b[j] == a[i]:
-                        break
-            else:
-                continue
-            cuts.append((i + 1, j + 1))
-            open_ += [(low, i, first, j), (i + 1, high, j + 1, last)]
-            break
-    return sorted(cuts)
-
-
-def links(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """Places (i, j) of all tokens that share a byte, from their ends."""
+        for i in (*range(middle, high), *range(middle - 1, low - 1, -1)):
+            j = bisect_left(b, a[i], first, last)
+            if j < last and b[j] == a[i]:
+                cuts.append((i + 1, j + 1))
+                if low < i and first < j:
+                    open_.append((low, i, first, j))
+                if i + 1 < high and j + 1 < last:
+                    open_.append((i + 1, high, j + 1, last))
+                break
+    cuts.sort()
+    return cuts
+
+
+def linked(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> list[int]:
+    """A pair for all tokens that share a byte: the first id times 2^32 plus the second."""
     i = j = 0
+    pairs = []
     while i < len(a) and j < len(b):
-        yield i, j
-        i, j = i + (a[i] <= b[j]), j + (b[j] <= a[i])
-
+        pairs.append(a[i] << 32 | b[j])
+        ours, theirs = a_ends[i], b_ends[j]
+        i += ours <= theirs
+        j += theirs <= ours
+    return pairs
 
-class Word(NamedTuple):
-    """A word's numbers of tokens and groups, its groups as text, and its links."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: list[int]
+#: A word's numbers of tokens and groups, its groups as text, and its linked pairs as
+#: 64-bit integers. Plain tuples of plain values cost the garbage collector nothing.
+Word = tuple[int, int, int, str, bytes]
 
 
 class Aligner:
@@ -101,13 +102,13 @@ class Aligner:
 
     def word(self, text: str, a: list[int], b: list[int]) -> Word | None:
         """One word (with its blank) aligned; None if its tokens don't give its bytes."""
-        parts = [[table.get(t, b"") for t in ids] for ids, table in ((a, self.a_bytes), (b, self.b_bytes))]
-        if any(b"".join(part) != text.encode() for part in parts):
+        ours, theirs, whole = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b], text.encode()
+        if b"".join(ours) != whole or b"".join(theirs) != whole:
             return None
-        ends = [np.cumsum([len(x) for x in part]).tolist() for part in parts]
-        cuts = shared_cuts(*ends)
-        groups = [",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:n])) for (i, j), (k, n) in zip(cuts, cuts[1:])]
-        return Word(len(a), len(b), len(groups), ";".join(groups), [a[i] << 32 | b[j] for i, j in links(*ends)])
+        a_ends, b_ends = list(accumulate(map(len, ours))), list(accumulate(map(len, theirs)))
+        cuts, a_text, b_text = shared_cuts(a_ends, b_ends), list(map(str, a)), list(map(str, b))
+        groups = [f"{','.join(a_text[i:k])}|{','.join(b_text[j:n])}" for (i, j), (k, n) in pairwise(cuts)]
+        return len(a), len(b), len(groups), ";".join(groups), array("q", linked(a, b, a_ends, b_ends)).tobytes()
 
     def learn(self, words: list[str]) -> None:
         """Align the words not seen so far; all begin with a blank, which ``b`` adds itself."""
@@ -127,9 +128,9 @@ class Aligner:
             if not known or None in known:
                 yield 0, 0, 0, 0, "", nothing, nothing
                 continue
-            digest = hashlib.sha256(";".join([w.groups for w in known]).encode()).hexdigest()
-            pairs, times = np.unique(np.array([p for w in known for p in w.pairs], np.int64), return_counts=True)
-            yield sum(w.n_a for w in known), sum(w.n_b for w in known), sum(w.n_groups for w in known), int(times.sum()), digest, pairs, times
+            n_a, n_b, n_groups, groups, links = zip(*known)
+            pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+            yield sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), hashlib.sha256(";".join(groups).encode()).hexdigest(), pairs, times
 
 
 @cache
@@ -184,7 +185,7 @@ def link_support(docs: DataFrame, a_file: bytes, b_file: bytes) -> DataFrame:
     that hold each link's pair, summed over the links."""
     aligned = stage_table(align(docs, a_file, b_file).withColumn("row", F.monotonically_increasing_id()), "aligned")
     counts = stage_table(pair_counts(aligned), "pair-counts")
-    each = aligned.select("row", F.explode("pairs").alias("p")).select("row", "p.*").join(counts, "pair")
+    each = aligned.select("row", F.explode("pairs").alias("p")).select("row", "p.*").join(F.broadcast(counts) if counts.count() <= SENT_PAIRS else counts, "pair")
     sums = each.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"), F.sum(F.col("links") * F.col("docs")).alias("count_sum"))
     none = {"n_best": 0, "count_sum": 0}
     return aligned.drop("pairs").join(sums, "row", "left").drop("row").fillna(none)
