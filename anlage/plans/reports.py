@@ -9,17 +9,21 @@ the dates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anlage.operators import audits, grains, observations, reports, samples, summary
-from anlage.operators import anatomy
+from anlage.operators import anatomy, evidence
 from anlage.operators.anatomy import ancestor_closure, anatomy_rollup
 from anlage.operators.changes import late_change_records as _late
 from anlage.operators.observations import restrict
+from anlage.operators.scores import sample_scores
 from anlage.operators.summary import summary_without_keys
 from anlage.sources.catalog import load_sources, read_table
 
 # Assay-key range of one rebuild batch in the key-range job, half-open.
 KEY_RANGE = (1_000_000, 1_001_000)
+# Publication whose genes the enrichment report interprets.
+GENE_LIST_REFERENCE = 52110
 # Word the note search looks for.
 NOTE_WORD = "probe"
 
@@ -34,20 +38,25 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return summary.summary_without_keys(load_sources(spark, root))
 
 
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    """Expression per sample, structure and stage, for reports that read no more."""
+    return sample_scores(load_sources(spark, root))
+
+
 def marker_structure_expression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_structure_expression(_rows(spark, root))
+    return reports.marker_structure_expression(_scores(spark, root))
 
 
 def marker_stage_expression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_stage_expression(_rows(spark, root))
+    return reports.marker_stage_expression(_scores(spark, root))
 
 
 def structure_stage_gene_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.structure_stage_gene_counts(_rows(spark, root))
+    return reports.structure_stage_gene_counts(_scores(spark, root))
 
 
 def structure_stage_gene_counts_approx(spark: SparkSession, root: str) -> DataFrame:
-    return reports.structure_stage_gene_counts_approx(_rows(spark, root))
+    return reports.structure_stage_gene_counts_approx(_scores(spark, root))
 
 
 def reference_expression_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -65,15 +74,15 @@ def expression_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marker_earliest_expression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_earliest_expression(_rows(spark, root))
+    return reports.marker_earliest_expression(_scores(spark, root))
 
 
 def structure_top_markers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.structure_top_markers(_rows(spark, root))
+    return reports.structure_top_markers(_scores(spark, root))
 
 
 def structure_specific_markers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.structure_specific_markers(_rows(spark, root))
+    return reports.structure_specific_markers(_scores(spark, root))
 
 
 def assay_summary_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +98,7 @@ def celltype_structure_expression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marker_stage_profile(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_stage_profile(_rows(spark, root))
+    return reports.marker_stage_profile(_scores(spark, root))
 
 
 def strength_combination_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +122,7 @@ def image_coverage_by_reference(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marker_expression_breadth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_expression_breadth(_rows(spark, root))
+    return reports.marker_expression_breadth(_scores(spark, root))
 
 
 def mixed_branch_assays(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +229,7 @@ def late_change_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marker_pair_shared_structures(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marker_pair_shared_structures(_rows(spark, root))
+    return reports.marker_pair_shared_structures(_scores(spark, root))
 
 
 def _part_of(spark: SparkSession, root: str) -> DataFrame:
@@ -229,15 +238,32 @@ def _part_of(spark: SparkSession, root: str) -> DataFrame:
 
 def expression_anatomy_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Expression per structure and stage, counting that in any of its parts."""
-    return anatomy_rollup(_rows(spark, root), _part_of(spark, root))
+    return anatomy_rollup(_scores(spark, root), _part_of(spark, root))
 
 
 def whole_part_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Samples without expression in a structure, but with it in a part."""
-    return anatomy.whole_part_conflicts(_rows(spark, root), _part_of(spark, root))
+    return anatomy.whole_part_conflicts(_scores(spark, root), _part_of(spark, root))
 
 
 def driver_allele_activity(spark: SparkSession, root: str) -> DataFrame:
     """Samples tested and active per driver allele and structure."""
     src = load_sources(spark, root)
     return anatomy.driver_allele_activity(summary_without_keys(src), observations.driver_alleles(src), _part_of(spark, root))
+
+
+def gene_expression_calls(spark: SparkSession, root: str) -> DataFrame:
+    """One expression call per gene, structure and stage from all samples."""
+    return evidence.gene_expression_calls(_scores(spark, root), _part_of(spark, root))
+
+
+def outvoted_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Samples that most others of the gene at overlapping ages contradict."""
+    return evidence.outvoted_samples(_scores(spark, root))
+
+
+def anatomy_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Where the genes of one publication are expressed more often than others."""
+    src = load_sources(spark, root)
+    listed = src.gxd_assay.where(F.col("_refs_key") == GENE_LIST_REFERENCE)
+    return evidence.anatomy_enrichment(sample_scores(src), listed, _part_of(spark, root))
