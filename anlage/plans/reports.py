@@ -15,6 +15,7 @@ from anlage.operators import audits, grains, observations, reports, samples, sum
 from anlage.operators import anatomy, evidence
 from anlage.operators.anatomy import ancestor_closure, anatomy_rollup
 from anlage.operators.changes import late_change_records as _late
+from anlage.operators import images
 from anlage.operators.observations import restrict
 from anlage.operators.scores import sample_scores
 from anlage.operators.summary import summary_without_keys
@@ -267,3 +268,8 @@ def anatomy_enrichment(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
     listed = src.gxd_assay.where(F.col("_refs_key") == GENE_LIST_REFERENCE)
     return evidence.anatomy_enrichment(sample_scores(src), listed, _part_of(spark, root))
+
+
+def expression_image_index(spark: SparkSession, root: str) -> DataFrame:
+    """Genes and structures that each usable image shows."""
+    return images.expression_image_index(load_sources(spark, root))

@@ -20,6 +20,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

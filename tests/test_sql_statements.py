@@ -2,7 +2,7 @@
 
 import pytest
 
-from anlage.operators import anatomy, audits, changes, grains, observations, refresh, samples, summary, versions
+from anlage.operators import anatomy, audits, changes, evidence, gene_documents, grains, images, observations, refresh, samples, summary, versions
 from anlage.operators import reports as ops
 from anlage.operators.sql import summary_sql
 from anlage.plans import citations, maintenance, reports, snapshot, streams
@@ -71,6 +71,11 @@ PAIRS = {
     "expression_anatomy_rollup": (reports.expression_anatomy_rollup, anatomy.EXPRESSION_ANATOMY_ROLLUP_SQL),
     "whole_part_conflicts": (reports.whole_part_conflicts, anatomy.WHOLE_PART_CONFLICTS_SQL),
     "driver_allele_activity": (reports.driver_allele_activity, anatomy.DRIVER_ALLELE_ACTIVITY_SQL),
+    "gene_expression_calls": (reports.gene_expression_calls, evidence.GENE_EXPRESSION_CALLS_SQL),
+    "outvoted_samples": (reports.outvoted_samples, evidence.OUTVOTED_SAMPLES_SQL),
+    "expression_image_index": (reports.expression_image_index, images.EXPRESSION_IMAGE_INDEX_SQL),
+    "gene_expression_documents": (maintenance.gene_expression_documents, gene_documents.GENE_EXPRESSION_DOCUMENTS_SQL),
+    "assay_edit_sessions": (streams.assay_edit_sessions, streams.ASSAY_EDIT_SESSIONS_SQL),
     "summary_version_diff": (maintenance.summary_version_diff, versions.SUMMARY_VERSION_DIFF_SQL),
     "expression_cache_bulk_load": (maintenance.expression_cache_bulk_load, summary_sql()),
     "citation_cache_reload": (maintenance.citation_cache_reload, citations.CITATION_CACHE_RELOAD_SQL),
@@ -87,6 +92,11 @@ ODD = [
     "expression_cache_export_lossless",
     "expression_cache_bulk_load",
     "summary_version_diff",
+    "gene_expression_calls",
+    "outvoted_samples",
+    "expression_image_index",
+    "gene_expression_documents",
+    "assay_edit_sessions",
     "whole_part_conflicts",
     "driver_allele_activity",
     "insitu_grain_notes",
