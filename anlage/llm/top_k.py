@@ -6,13 +6,13 @@ a query cell and a data cell is kept only if the bound
     q . p  <=  cq . cp + |cq| rp + |cp| rq + rq rp
 
 for vectors within rq and rp of the centres cq and cp can beat the cell's worst
-k-th score, which the pivots give at first. Each pair left is searched in a task of
-its own: both cells get a cover tree, and pairs of nodes are pruned by the same
-bound against the scores found so far.
+k-th score, which the pivots give at first. A task searches one part of the data for
+all its queries left: both get a cover tree, and pairs of nodes are pruned by the
+same bound against the scores found so far. Pairs of leaves are scored as a matrix.
 
-Equal vectors have equal scores, so each distinct vector is searched once and
-carries only its k + 1 least ids: a vector repeated a million times costs the same
-as one, and ties go to the smaller id.
+Equal vectors have equal scores, so each distinct vector keeps only its k + 1 least
+ids, and equal queries are searched once: a vector repeated a million times costs
+little more than one, and ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -28,8 +28,13 @@ from pyspark.sql import functions as F
 
 from anlage.operators.keys import stage_table
 
-#: Vectors in a cell's parts, and in the tree's leaves; pivots at most.
-CELL, LEAF, PIVOTS = 8192, 48, 256
+#: Vectors in a part of the data, queries searched in one task, and pivots at most.
+CELL, QUERIES, PIVOTS = 32_768, 8192, 256
+#: Vectors in a tree's leaves. A node that would have more children than this stays a
+#: leaf: its points lie too far apart for smaller balls to be of use.
+LEAF, CHILDREN = 512, 32
+#: Columns scored at once.
+BLOCK = 4096
 
 
 class CoverTree:
@@ -44,65 +49,84 @@ class CoverTree:
 
     def _grow(self, members: np.ndarray, centre: int) -> int:
         place = self.points[centre]
-        far = np.sqrt(((self.points[members] - place) ** 2).sum(1))
-        radius = float(far.max())
-        me = len(self.nodes)
+        radius = float(np.sqrt(((self.points[members] - place) ** 2).sum(1)).max())
+        me, parts = len(self.nodes), []
         self.nodes.append((place, members, radius, []))
-        if len(members) > LEAF and radius > 0:
-            left, head = members, centre
-            while len(left):
-                near = ((self.points[left] - self.points[head]) ** 2).sum(1) <= (radius / 2) ** 2
-                self.nodes[me][3].append(self._grow(left[near], head))
-                left = left[~near]
-                head = left[0] if len(left) else -1
+        left = members if len(members) > LEAF and radius > 0 else members[:0]
+        while len(left) and len(parts) < CHILDREN:
+            head = centre if not parts else left[0]
+            near = ((self.points[left] - self.points[head]) ** 2).sum(1) <= (radius / 2) ** 2
+            parts.append((left[near], head))
+            left = left[~near]
+        if not len(left):
+            self.nodes[me][3].extend([self._grow(*part) for part in parts])
         return me
 
 
-def dual_search(queries: np.ndarray, data: np.ndarray, ids: list[np.ndarray], k: int, floor: np.ndarray) -> list[list[tuple[int, int]]]:
-    """For each query the k best (score, -id) among ``data``, best first.
-
-    ``ids`` has the rising ids of each data vector. ``floor`` is a score that at
-    least k rows are known to reach; lower ones are not returned.
+class Best:
+    """The k best (score, id) of each query so far; ties go to the smaller id."""
+
+    def __init__(self, floor: np.ndarray, k: int):
+        self.k, self.floor = k, floor.astype(float)
+        self.scores = np.full((len(floor), k), -np.inf)
+        self.ids = np.full((len(floor), k), np.iinfo(np.int64).max)
+
+    def worst(self, mine: np.ndarray) -> np.ndarray:
+        return np.maximum(self.floor[mine], self.scores[mine, -1])
+
+    def add(self, mine: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the ``scores`` of the queries ``mine`` (rows) with the rows ``ids`` (columns)."""
+        least = self.worst(mine)
+        if len(ids) > self.k:
+            least = np.maximum(least, np.partition(scores, -self.k, 1)[:, -self.k])
+        row, column = np.nonzero(scores >= least[:, None])
+        if not len(row):
+            return
+        changed = np.unique(row)
+        old = np.repeat(changed, self.k)
+        query = np.concatenate([old, row])
+        score = np.concatenate([self.scores[mine[changed]].ravel(), scores[row, column]])
+        id_ = np.concatenate([self.ids[mine[changed]].ravel(), ids[column]])
+        order = np.lexsort((id_, -score, query))
+        starts = np.searchsorted(query[order], changed)
+        kept = order[starts[:, None] + np.arange(self.k)]
+        self.scores[mine[changed]], self.ids[mine[changed]] = score[kept], id_[kept]
+
+
+def dual_search(queries: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, score and id of the k best among ``data`` for each query.
+
+    ``floor`` is a score that at least k rows are known to reach; lower ones are not
+    returned. Scores must be exact in double precision.
     """
-    best: list[list[tuple[int, int]]] = [[] for _ in queries]
-    worst = floor.astype(float).copy()
-    left, right = CoverTree(queries), CoverTree(data)
-    if not left.nodes or not right.nodes:
-        return best
+    best, left, right = Best(floor, k), CoverTree(queries), CoverTree(data)
 
     def bound(a: int, b: int) -> float:
         (cq, _, rq, _), (cp, _, rp, _) = left.nodes[a], right.nodes[b]
         return float(cq @ cp + np.linalg.norm(cq) * rp + np.linalg.norm(cp) * rq + rq * rp)
 
     order = count()
-    pairs = [(-bound(0, 0), next(order), 0, 0)]
+    pairs = [(-bound(0, 0), next(order), 0, 0)] if left.nodes and right.nodes else []
     while pairs:
         most, _, a, b = heapq.heappop(pairs)
         (_, mine, rq, below_a), (_, theirs, rp, below_b) = left.nodes[a], right.nodes[b]
-        if -most + 0.5 < worst[mine].min():
+        if -most + 0.5 < best.worst(mine).min():
             continue
         if below_a and (rq >= rp or not below_b):
             split = [(x, b) for x in below_a]
         elif below_b:
             split = [(a, y) for y in below_b]
         else:
-            scores = queries[mine] @ data[theirs].T
-            for row, q in enumerate(mine):
-                for at in np.flatnonzero(scores[row] >= worst[q]):
-                    for i in ids[theirs[at]][:k]:
-                        item = (int(scores[row, at]), -int(i))
-                        if len(best[q]) < k:
-                            heapq.heappush(best[q], item)
-                        elif item > best[q][0]:
-                            heapq.heapreplace(best[q], item)
-                if len(best[q]) == k:
-                    worst[q] = max(worst[q], best[q][0][0])
-            continue
+            split = []
+            for some in np.split(mine, range(LEAF, len(mine), LEAF)):
+                for columns in np.split(theirs, range(BLOCK, len(theirs), BLOCK)):
+                    best.add(some, left.points[some] @ right.points[columns].T, ids[columns])
         for x, y in split:
             limit = bound(x, y)
-            if limit + 0.5 >= worst[left.nodes[x][1]].min():
+            if limit + 0.5 >= best.worst(left.nodes[x][1]).min():
                 heapq.heappush(pairs, (-limit, next(order), x, y))
-    return [sorted(found, reverse=True) for found in best]
+    query, place = np.nonzero(best.scores > -np.inf)
+    return query, best.scores[query, place].astype(np.int64), best.ids[query, place]
 
 
 def _cells(vectors: DataFrame, pivots: np.ndarray, rows: int) -> tuple[DataFrame, pd.DataFrame]:
@@ -137,28 +161,27 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     few = Window.partitionBy("vector", "salt").orderBy("vec_id")
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(64)))
     least = salted.withColumn("n", F.row_number().over(few)).where(F.col("n") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
-    data = stage_table(least.select("vector", F.slice("ids", 1, k + 1).alias("ids")), "vectors")
-    queries = stage_table(rows.where("asks").select("vector").distinct(), "query-vectors")
-    sample = data.orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).toPandas()
+    data = stage_table(least.select("vector", F.explode(F.slice("ids", 1, k + 1)).alias("id")), "vectors")
+    queries = stage_table(rows.where("asks").groupBy("vector").agg(F.min("vec_id").alias("query")), "query-vectors")
+    sample = data.orderBy(F.xxhash64("vector"), "vector", "id").limit(PIVOTS).toPandas()
     if not len(sample):
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score")).limit(0)
     pivots = np.stack(sample["vector"].to_numpy()).astype(float)
-    held = np.repeat(np.arange(len(sample)), sample["ids"].map(len))
 
     # a score that k + 1 rows reach, from the pivots alone
     @F.pandas_udf("double")
     def reached(vector: pd.Series) -> pd.Series:
-        scores = (np.stack(vector.to_numpy()).astype(float) @ pivots.T)[:, held] if len(vector) else np.zeros((0, 0))
+        scores = np.stack(vector.to_numpy()).astype(float) @ pivots.T if len(vector) else np.zeros((0, 0))
         enough = scores.shape[1] > k
         return pd.Series(np.partition(scores, -k - 1, 1)[:, -k - 1] if enough else np.full(len(vector), -np.inf))
 
     heads = pivots[: max(1, min(len(pivots), data.count() // CELL + 1))]
     cells, radii = _cells(data, heads, CELL)
-    asked, spans = _cells(queries.withColumn("floor", reached("vector")), heads, CELL // 8)
+    asked, spans = _cells(queries.withColumn("floor", reached("vector")), heads, QUERIES // 8)
     lengths = np.sqrt((heads**2).sum(1))
     spans = spans.join(asked.groupBy("cell", "part").agg(F.min("floor").alias("floor")), ["cell", "part"])
 
-    # one row for every CELL vectors, so a billion vectors make a table of 3 MB
+    # one row for every CELL vectors, so a billion vectors make a table of 1 MB
     known = radii.toPandas()
     centres, theirs = heads[known["cell"].to_numpy()], known["radius"].to_numpy()
 
@@ -170,20 +193,21 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
                 yield pd.DataFrame({"qc": cell, "qp": part, "cell": kept["cell"], "part": kept["part"]})
 
     pairs = stage_table(spans.mapInPandas(prune, "qc long, qp long, cell long, part long"), "cell-pairs")
-    left = asked.select(F.col("cell").alias("qc"), F.col("part").alias("qp"), "vector", "floor").join(pairs, ["qc", "qp"])
-    right = cells.select("cell", "part", "vector", "ids").join(pairs, ["cell", "part"])
+    groups = F.pmod(F.xxhash64("qc", "qp"), F.lit(queries.count() // QUERIES + 1)).alias("queries")
+    pairs = pairs.select("*", groups)
+    left = asked.select(F.col("cell").alias("qc"), F.col("part").alias("qp"), "query", "vector", "floor").join(pairs, ["qc", "qp"])
+    right = cells.select("cell", "part", "vector", "id").join(pairs.select("cell", "part", F.col("queries").alias("group")).distinct(), ["cell", "part"])
 
     def search(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if not len(a) or not len(b):
-            return pd.DataFrame({"vector": [], "found": []})
-        found = dual_search(np.stack(a["vector"].to_numpy()), np.stack(b["vector"].to_numpy()), list(b["ids"]), k + 1, a["floor"].to_numpy())
-        return pd.DataFrame({"vector": a["vector"], "found": [[{"score": s, "id": i} for s, i in f] for f in found]})
-
-    pair = ["qc", "qp", "cell", "part"]
-    found = left.groupBy(pair).cogroup(right.groupBy(pair)).applyInPandas(search, "vector array<long>, found array<struct<score:long,id:long>>")
-    merged = found.groupBy("vector").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found")), asc=False), 1, k + 1).alias("found"))
-    answers = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(merged, "vector")
-    others = F.slice(F.filter("found", lambda f: -f["id"] != F.col("query_id")), 1, k)
-    return answers.select("query_id", F.posexplode(others).alias("n", "f")).select(
-        "query_id", (F.col("n") + 1).alias("rank"), (-F.col("f.id")).alias("vec_id"), F.col("f.score").alias("score")
-    )
+            return pd.DataFrame({"query": [], "score": [], "id": []})
+        query, score, found = dual_search(np.stack(a["vector"].to_numpy()), np.stack(b["vector"].to_numpy()), b["id"].to_numpy(), k + 1, a["floor"].to_numpy())
+        return pd.DataFrame({"query": a["query"].to_numpy()[query], "score": score, "id": found})
+
+    tasks = left.groupBy("cell", "part", "queries").cogroup(right.groupBy("cell", "part", "group"))
+    found = tasks.applyInPandas(search, "query long, score long, id long")
+    highest = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    merged = found.withColumn("n", F.row_number().over(highest)).where(F.col("n") <= k + 1).groupBy("query").agg(F.array_sort(F.collect_list(F.struct("n", "score", "id"))).alias("found"))
+    answers = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(queries.join(merged, "query"), "vector")
+    others = F.slice(F.filter("found", lambda f: f["id"] != F.col("query_id")), 1, k)
+    return answers.select("query_id", F.posexplode(others).alias("place", "f")).select("query_id", (F.col("place") + 1).alias("rank"), F.col("f.id").alias("vec_id"), "f.score")
