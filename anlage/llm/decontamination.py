@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anlage.llm.names import free_names
 from anlage.llm.words import WordHasher, extend, mix, shingles, text_slices
 from anlage.operators.keys import stage_table
 
@@ -268,6 +269,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with the columns of ``docs``."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    at = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"])
+    id_, key = free_names(docs, "id", "key")
+    found = contaminated(docs.select("doc_id", "text"), benchmark).select(F.col("doc_id").alias(id_), F.col("text_key").alias(key)).distinct()
+    at = docs["doc_id"].eqNullSafe(found[id_]) & (F.xxhash64(docs["text"]) == found[key])
     return docs.join(found, at, "left_anti")

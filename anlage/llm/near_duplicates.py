@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anlage.llm.components import connected_components
+from anlage.llm.names import free_names
 from anlage.llm.words import WordHasher, mix, shingles, text_slices
 from anlage.operators.keys import stage_table
 
@@ -358,9 +359,8 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -
     """The rows of ``docs`` without near copies of others: of each group the row
     with the least doc_id stays. Texts without words all stay; of rows with the
     same doc_id and text one stays. Columns are those of ``docs``."""
-    kept = near_duplicate_groups(docs, words, percent).where("first").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")
-    )
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    at = keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["_text_key"] == F.col("_key"))
-    return keyed.join(kept.distinct(), at, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    id_, key, text_key = free_names(docs, "id", "key", "text_key")
+    kept = near_duplicate_groups(docs.select("doc_id", "text"), words, percent).where("first").select(F.col("doc_id").alias(id_), F.col("text_key").alias(key))
+    keyed = docs.withColumn(text_key, F.xxhash64("text"))
+    at = keyed["doc_id"].eqNullSafe(F.col(id_)) & (keyed[text_key] == F.col(key))
+    return keyed.join(kept.distinct(), at, "left_semi").dropDuplicates(["doc_id", text_key]).drop(text_key)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anlage.llm.names import free_names
 from anlage.operators.keys import stage_table
 
 DISCLOSURE = 0.9
@@ -103,7 +104,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     points from 0, ends exclusive. Null and empty texts have no spans. Repeated
     rows are returned as often as they come.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    docs, text = docs.select("doc_id", "text"), F.coalesce(F.col("text"), F.lit(""))
     found = docs.select("doc_id", text.alias("text")).select(
         "doc_id", F.xxhash64("text").alias("text_key"), _identifiers(F.col("text")).alias("spans"), "text"
     )
@@ -177,7 +178,8 @@ def redact(docs: DataFrame) -> DataFrame:
     brackets, such as ``[EMAIL]``. Overlapping spans become one. Columns and
     rows stay; texts without personal data stay as they are."""
     found = personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc_id", "text_key"])
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
+    id_, key, spans = free_names(docs, "id", "key", "spans")
+    found = found.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key), F.col("spans").alias(spans))
     labels = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     text = F.col("text")
 
@@ -190,7 +192,7 @@ def redact(docs: DataFrame) -> DataFrame:
         )
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_spans", start, step, lambda acc: F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
-    at = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"])
-    joined = docs.join(found, at, "left").withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean))
+    clean = F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
+    at = docs["doc_id"].eqNullSafe(found[id_]) & (F.xxhash64(docs["text"]) == found[key])
+    joined = docs.join(found, at, "left").withColumn("text", F.when(F.col(spans).isNull(), text).otherwise(clean))
     return joined.select(*docs.columns)

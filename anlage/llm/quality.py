@@ -194,8 +194,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     return LineField(field.weights, field.moves, field.slope, field.offset + shift, prior)
 
 
-def score(docs: DataFrame, field: LineField) -> DataFrame:
-    """``docs`` with the column ``quality_score`` (0 to 1, higher is better).
+def score(docs: DataFrame, field: LineField, column: str = "quality_score") -> DataFrame:
+    """``docs`` with ``column`` (0 to 1, higher is better).
 
     Null, empty and blank texts get the share of good documents among the
     labels. A column of that name in ``docs`` is replaced.
@@ -210,4 +210,4 @@ def score(docs: DataFrame, field: LineField) -> DataFrame:
                 parts.append(field.scores(field.means(*line_features(data, bounds, hasher))))
             yield pa.array(np.concatenate(parts), pa.float64())
 
-    return docs.withColumn("quality_score", run("text"))
+    return docs.withColumn(column, run("text"))

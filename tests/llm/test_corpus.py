@@ -210,13 +210,16 @@ def test_classifiers_learn_and_score_held_out_rows(spark, data_dir, label):
 
 
 def test_odd_and_empty_tables_pass_every_stage(spark, workdir):
-    fields = "doc_id long, text string, lang string, source string, n_chars long"
+    # the last columns clash with names that the stages might use for themselves
+    clashes = ["_id", "_key", "_spans", "id", "key", "row", "node", "quality_score", "text_key", "_text_key"]
+    fields = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} long" for c in clashes)
     spark.createDataFrame([(1, 1, 0), (4, 0, 1), (None, None, None)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
     spark.createDataFrame([(1, _prose(3))], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
-    for rows in ([(i, t, None, None, None) for i, t in ODD], []):
+    for rows in ([(i, t, None, None, None, *[5] * len(clashes)) for i, t in ODD], []):
         for name, stage in corpus_pipeline.STAGES:
             docs = stage(spark, spark.createDataFrame(rows, fields), workdir)
             assert docs.count() >= (len(set(ODD)) - 1 if rows and name == "packing" else 0)
+            assert name == "packing" or docs.select(*clashes).distinct().count() <= 1
             assert name == "packing" or re.split(r"\W+", " ".join(docs.columns)) == [f.split()[0] for f in fields.split(", ")]
 
 
