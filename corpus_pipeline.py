@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anlage.llm import decontamination, jobs, near_duplicates, packing, privacy, quality
+from anlage.llm.names import free_names
 from anlage.operators.keys import stage_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose lines look good; those scored under 0.7 go."""
     field = quality.train(docs, jobs.read(spark, root, "labels"))
-    return quality.score(docs, field).where("quality_score >= 0.7").select(*docs.columns)
+    [score] = free_names(docs, "quality_score")
+    return quality.score(docs, field, score).where(F.col(score) >= 0.7).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
