@@ -89,6 +89,6 @@ def pack(docs: DataFrame, length: str, costs: dict[int, float]) -> DataFrame:
         return frame.drop(columns="shard")
 
     # dealt by row number, so that a key with many rows spreads like any other
-    dealt = pieces.withColumn("shard", F.monotonically_increasing_id() % shards)
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
     schema = "doc_id long, piece long, begin long, length long, offset long, capacity long, bin long"
     return dealt.groupBy("shard").applyInPandas(place, schema)
