@@ -2,10 +2,12 @@
 
 Emails, IP addresses, card and phone numbers are found by patterns and checks.
 A word can reveal such an identifier too, say a user name that stands beside an
-address in one text and alone in others. Words near identifiers are candidates. How much it does is estimated from the whole corpus, as the pointwise
-mutual information of the word and the identifier, relative to the information
-that the identifier itself carries: 1 means that every text with the word also
-has the identifier. Words above ``DISCLOSURE`` are removed wherever they stand.
+address in one text and alone in others. Each word of a text is judged with the
+nearest identifiers of every kind before and after it, however far they are. How
+much it reveals is estimated from the whole corpus, as the pointwise mutual
+information of the word and the identifier, relative to the information that the
+identifier itself carries: 1 means that every text with the word also has the
+identifier. Words above ``DISCLOSURE`` are removed wherever they stand.
 
 All work is done by Spark's own functions; no Python runs on the executors.
 """
@@ -21,8 +23,10 @@ from anlage.operators.keys import stage_table
 DISCLOSURE = 0.9
 #: Least number of different texts that must hold both a word and an identifier.
 SUPPORT = 3
-#: Characters on either side of an identifier whose words become candidates.
-CONTEXT = 48
+#: Items, and characters, that are handled together, so that the cost of a text
+#: with many matches grows with their number and not with its square.
+BLOCK = 128
+CHUNK = 4096
 
 # The patterns take whole runs at once and begin only where a run begins or the
 # last match ended, so long runs of digits or letters cost linear time.
@@ -31,27 +35,67 @@ EMAIL = rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-WORD = r"(?<=\P{L})\p{L}{4,}+(?=\P{L})"
 KINDS = ("email", "ip", "card", "phone", "term")
 
 
+def _once(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _before_each(items: Column, step) -> Column:
+    """For each item the number that ``step(number, item)`` has made of those
+    before it, beginning with 0. Results are gathered by blocks, as every
+    addition to an array copies it."""
+    none = F.expr("cast(array() as array<bigint>)")
+
+    def add_item(acc: Column, item: Column) -> Column:
+        return F.struct(step(acc["now"], item).alias("now"), F.concat(acc["out"], F.array(acc["now"])).alias("out"))
+
+    def add_block(acc: Column, block: Column) -> Column:
+        return F.aggregate(
+            block,
+            F.struct(acc["now"].alias("now"), none.alias("out")),
+            add_item,
+            lambda done: F.struct(done["now"].alias("now"), F.concat(acc["out"], F.array(done["out"])).alias("out")),
+        )
+
+    start = F.struct(F.lit(0).cast("long").alias("now"), F.expr("cast(array() as array<array<bigint>>)").alias("out"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda at: F.slice(items, at, F.lit(BLOCK)))
+    return F.aggregate(blocks, start, add_block, lambda acc: F.flatten(acc["out"]))
+
+
+def _chunks(text: Column) -> Column:
+    """``text`` in parts of ``CHUNK`` characters, for ``_piece``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+
+def _piece(chunks: Column, begin: Column, end: Column) -> Column:
+    """The characters from ``begin`` up to ``end``, read from their chunks only."""
+    first = F.floor(begin / CHUNK)
+    part = F.array_join(F.slice(chunks, (first + 1).cast("int"), (F.floor(end / CHUNK) - first + 1).cast("int")), "")
+    return F.when(end > begin, F.substring(part, (begin - first * CHUNK + 1).cast("int"), (end - begin).cast("int"))).otherwise("")
+
+
 def _matches(text: Column, pattern: str | Column) -> Column:
     """begin, end (characters from 0, end exclusive) and value of all matches.
 
     The text between the matches gives their places.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda x: F.length(x).cast("long"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr("cast(array() as array<struct<begin:bigint,end:bigint,value:string>>)").alias("out"))
 
-    def step(acc: Column, item: Column) -> Column:
-        begin = acc["at"] + item["gap"]
-        end = begin + F.length(item["value"])
-        span = F.struct(begin.alias("begin"), end.alias("end"), item["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
+    def with_gaps(found: Column) -> Column:
+        return F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda value, gap: F.struct(gap.alias("gap"), value.alias("value")))
 
-    pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("value"))
-    return F.aggregate(pairs, start, step, lambda acc: acc["out"])
+    def place(item: Column, at: Column) -> Column:
+        begin = at + item["gap"]
+        return F.struct(begin.alias("begin"), (begin + F.length(item["value"])).alias("end"), item["value"].alias("value"))
+
+    def places(items: Column) -> Column:
+        return F.zip_with(items, _before_each(items, lambda at, item: at + item["gap"] + F.length(item["value"])), place)
+
+    return _once(_once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), with_gaps), places)
 
 
 def _small_parts(span: Column) -> Column:
@@ -108,23 +152,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", text.alias("text")).select(
         "doc_id", F.xxhash64("text").alias("text_key"), _identifiers(F.col("text")).alias("spans"), "text"
     )
-    padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
-
-    def near(span: Column) -> Column:
-        """Words on both sides of an identifier, each with it."""
-        left = F.greatest(span["begin"] + 1 - CONTEXT, F.lit(0))
-
-        def side(begin: Column, end: Column) -> Column:
-            part = F.substring(padded, (begin + 1).cast("int"), (end - begin).cast("int"))
-            return F.transform(
-                F.regexp_extract_all(part, F.lit(WORD), F.lit(0)),
-                lambda w: F.struct(F.xxhash64(F.lower(w)).alias("word"), F.xxhash64(F.lower(span["value"])).alias("entity")),
-            )
-
-        return F.concat(side(left, span["begin"] + 1), side(span["end"] + 1, span["end"] + 1 + CONTEXT))
-
-    words = F.array_distinct(F.flatten(F.transform("spans", near)))
-    rows = stage_table(found.select("doc_id", "text_key", "spans", F.when(F.size("spans") > 0, words).alias("words")), "identifiers")
+    # texts with identifiers are kept to read the words around these
+    rows = stage_table(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "identifiers")
     telling = _telling_words(docs.select("doc_id", text.alias("text")), rows)
 
     # the forms in which telling words stand in a text make a pattern for their places
@@ -133,32 +162,68 @@ def personal_data(docs: DataFrame) -> DataFrame:
     terms = docs.join(telling, at).select("_id", "_key", "text", pattern.alias("pattern")).dropDuplicates(["_id", "_key"])
     terms = terms.select("_id", "_key", _matches(F.col("text"), F.col("pattern")).alias("terms"))
     at = rows["doc_id"].eqNullSafe(terms["_id"]) & (rows["text_key"] == terms["_key"])
-    apart = F.filter("terms", lambda w: ~F.exists("spans", lambda s: (s["begin"] < w["end"]) & (w["begin"] < s["end"])))
-    apart = F.transform(apart, lambda w: F.struct(w["begin"].alias("begin"), F.lit(4).alias("kind"), w["end"].alias("end"), w["value"].alias("value")))
-    every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart)))
+    every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(_with_terms(F.col("spans"), F.col("terms")))
     return rows.join(terms, at, "left").select("doc_id", "text_key", every.alias("spans"))
 
 
+def _with_terms(spans: Column, terms: Column) -> Column:
+    """``spans`` and those of ``terms`` that overlap none of them, sorted."""
+    terms = F.transform(terms, lambda w: F.struct(w["begin"].alias("begin"), F.lit(4).alias("kind"), w["end"].alias("end"), w["value"].alias("value")))
+
+    def apart(every: Column) -> Column:
+        reached = _before_each(every, lambda at, s: F.when(s["kind"] < 4, F.greatest(at, s["end"])).otherwise(at))
+        following = F.slice(every, F.lit(2), F.size(every))
+        marked = F.arrays_zip(every.alias("span"), reached.alias("reached"), following.alias("next"))
+        free = lambda x: (x["reached"] <= x["span"]["begin"]) & F.coalesce((x["next"]["kind"] == 4) | (x["next"]["begin"] >= x["span"]["end"]), F.lit(True))
+        return F.transform(F.filter(marked, lambda x: (x["span"]["kind"] < 4) | free(x)), lambda x: x["span"])
+
+    return _once(F.array_sort(F.concat(spans, terms)), apart)
+
+
+def _words_near(rows: DataFrame, by_entity: DataFrame) -> DataFrame:
+    """word, entity and n_entity: each word of a text with the nearest identifiers
+    of every kind before and after it, if ``by_entity`` holds them."""
+    text, none = F.col("text"), F.lit(None)
+
+    def parts(chunks: Column) -> Column:
+        def between(before: Column, after: Column) -> Column:
+            part = _piece(chunks, F.coalesce(before["end"], F.lit(0).cast("long")), F.coalesce(after["begin"], F.length(text).cast("long")))
+            return F.struct(part.alias("part"), F.array(before["value"], after["value"]).alias("values"))
+
+        def of(kind: int) -> Column:
+            one = F.filter("spans", lambda s: s["kind"] == kind)
+            return F.when(F.size(one) > 0, F.zip_with(F.concat(F.array(none), one), F.concat(one, F.array(none)), between)).otherwise(F.array())
+
+        return F.concat(*(of(kind) for kind in range(4)))
+
+    near = rows.select(F.explode(_once(_chunks(text), parts)).alias("p")).select("p.part", F.explode("p.values").alias("value")).where("value is not null")
+    near = near.select("part", F.xxhash64(F.lower("value")).alias("entity")).join(by_entity, "entity")
+    words = near.select("entity", "n_entity", F.explode(F.array_distinct(F.split(F.lower("part"), r"\P{L}++"))).alias("w")).where("w <> ''")
+    return words.select(F.xxhash64("w").alias("word"), "entity", "n_entity").distinct()
+
+
 def _telling_words(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """_id, _key and forms: the words of each text that reveal an identifier,
     whether or not the text holds it, as they are written there."""
     total = rows.count()
     vocabulary = F.array_distinct(F.split(F.lower("text"), r"\P{L}++"))
-    by_word = docs.select(F.explode(vocabulary).alias("w")).where("length(w) >= 4").groupBy(F.xxhash64("w").alias("word")).agg(F.count("w").alias("n_word"))
+    by_word = docs.select(F.explode(vocabulary).alias("w")).where("w <> ''").groupBy(F.xxhash64("w").alias("word")).agg(F.count("w").alias("n_word"))
     holders = rows.select("text_key", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(F.lower(s["value"]))))).alias("entity"))
     holders = holders.groupBy("entity", "text_key").agg(F.count("text_key").alias("copies"))
     by_entity = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("text_key").alias("texts")).where(F.col("texts") >= SUPPORT).drop("texts")
+    by_entity = stage_table(by_entity, "shared-identifiers")
 
     def telling(n_both: Column) -> Column:
         return F.log(n_both * total / (F.col("n_word") * F.col("n_entity"))) >= DISCLOSURE * F.log(total / F.col("n_entity"))
 
-    near = rows.select(F.explode("words").alias("p")).select("p.word", "p.entity").distinct()
+    judged = holders.join(by_entity, "entity", "left_semi").select("text_key").distinct()
+    near = _words_near(rows.where("text is not null").join(judged, "text_key", "left_semi"), by_entity)
     # at most all texts of the rarer one hold both: pairs that fail even so need no count
-    pairs = near.join(by_entity, "entity").join(by_word, "word").where(telling(F.least("n_word", "n_entity")) & (F.col("n_word") >= SUPPORT))
+    pairs = near.join(by_word, "word").where(telling(F.least("n_word", "n_entity")) & (F.col("n_word") >= SUPPORT))
     pairs = stage_table(pairs, "word-candidates")
 
     forms = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split("text", r"\P{L}++"))).alias("form"))
-    forms = forms.where("length(form) >= 4").withColumn("word", F.xxhash64(F.lower("form")))
+    forms = forms.where("form <> ''").withColumn("word", F.xxhash64(F.lower("form")))
     forms = stage_table(forms.join(pairs.select("word").distinct(), "word", "left_semi"), "word-places")
     both = forms.select("word", "text_key").distinct().join(pairs, "word").join(holders, ["entity", "text_key"])
     both = both.groupBy("word", "entity", "n_word", "n_entity").agg(F.sum("copies").alias("n_both"), F.count("text_key").alias("texts"))
@@ -183,16 +248,15 @@ def redact(docs: DataFrame) -> DataFrame:
     labels = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     text = F.col("text")
 
-    def step(acc: Column, span: Column) -> Column:
-        kept = F.substring(text, (acc["at"] + 1).cast("int"), (span["begin"] - acc["at"]).cast("int"))
-        apart = span["begin"] >= acc["at"]
-        return F.struct(
-            F.greatest(acc["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(acc["out"], kept, F.get(labels, span["kind"]))).otherwise(acc["out"]).alias("out"),
-        )
+    def clean(chunks: Column) -> Column:
+        def replace(span: Column, reached: Column) -> Column:
+            kept = F.concat(_piece(chunks, reached, span["begin"]), F.get(labels, span["kind"]))
+            return F.when(span["begin"] >= reached, kept).otherwise("")
+
+        reached = _before_each(F.col(spans), lambda at, span: F.greatest(at, span["end"]))
+        rest = _piece(chunks, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text).cast("long"))
+        return F.array_join(F.concat(F.zip_with(spans, reached, replace), F.array(rest)), "")
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(spans, start, step, lambda acc: F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
     at = docs["doc_id"].eqNullSafe(found[id_]) & (F.xxhash64(docs["text"]) == found[key])
-    joined = docs.join(found, at, "left").withColumn("text", F.when(F.col(spans).isNull(), text).otherwise(clean))
+    joined = docs.join(found, at, "left").withColumn("text", F.when(F.col(spans).isNull(), text).otherwise(_once(_chunks(text), clean)))
     return joined.select(*docs.columns)

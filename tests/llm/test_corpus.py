@@ -128,7 +128,7 @@ def test_personal_data_equals_plain_patterns(spark):
 
 def test_words_that_reveal_an_identifier_are_spans(spark):
     rows = [(k, f"{_prose(k, 20)} write to quillfeather at q@example.org now {_prose(k + 50, 20)}") for k in range(5)]
-    rows += [(k, f"{_prose(k, 20)} write now") for k in range(10, 40)]
+    rows += [(k, f"{_prose(k, 20)} write to me at home now") for k in range(10, 40)]
     spans = [s for r in privacy.personal_data(_docs(spark, rows)).collect() for s in r["spans"] if s["kind"] == 4]
     assert {s["value"] for s in spans} == {"quillfeather"} and len(spans) == 5
 
@@ -143,6 +143,26 @@ def test_revealing_words_are_spans_wherever_they_stand(spark):
     assert not any(got[k] for k in range(40, 400))
 
 
+def test_names_are_judged_whatever_their_length_and_distance(spark):
+    far = _prose(78, 60)
+    # made-up names and addresses
+    people = {"Lee": "q@example.org", "\u738b\u5c0f\u660e": "w@example.org"}
+    rows = [(k, f"{name} {far} {_prose(k, 20)} mail {people[name]}") for k, name in enumerate(name for name in people for _ in range(8))]
+    rows += [(k, f"{far} mail {_prose(k, 20)}") for k in range(40, 400)]
+    got = {r["doc_id"]: {s["value"] for s in r["spans"] if s["kind"] == 4} for r in privacy.personal_data(_docs(spark, rows)).collect()}
+    assert all(got[k] == {"Lee"} for k in range(8)) and all(got[k] == {"\u738b\u5c0f\u660e"} for k in range(8, 16))
+    assert not any(got[k] for k in range(40, 400))
+
+
+def test_many_identifiers_in_one_text(spark):
+    line = "\U0001f600 write to user{}@example.org or +49 30 {:05d}, "
+    text = "".join(line.format(k, k) for k in range(5_000))
+    [row] = privacy.personal_data(_docs(spark, [(1, text)])).collect()
+    assert len(row["spans"]) == 10_000 and all(text[s["begin"] : s["end"]] == s["value"] for s in row["spans"])
+    [clean] = privacy.redact(_docs(spark, [(1, text)])).collect()
+    assert clean["text"] == "\U0001f600 write to [EMAIL] or [PHONE], " * 5_000
+
+
 def test_license_notices(spark):
     rows = [(k, f"{_prose(k)} {notice} {_prose(k + 9)}") for k, notice in enumerate(["Released under the MIT License.", "All rights reserved.", ""])]
     found = {(r["doc_id"], r["license"]) for r in licenses.license_notices(_docs(spark, rows + ODD)).collect()}
