@@ -11,7 +11,8 @@ chance.
 
 Templates tell little about short texts and rows of numbers. So runs of
 ``COPIED`` exact words, or the whole item where it is shorter, are hashed too and
-make a match of their own.
+make a match of their own. Items of fewer than ``LITERALS`` words are everyday
+language, so only texts that hold nothing else match them.
 
 Documents meet the benchmark in two steps. A bitmap of fixed size, built from
 the benchmark's windows, goes to all tasks and drops nearly every window of the
@@ -46,7 +47,7 @@ UNITS = (
     "month months year years meter meters metre metres kilometer kilometers kilometre kilometres mile miles foot feet inch "
     "inches gram grams kilogram kilograms pound pounds liter liters litre litres percent dollar dollars euro euros cent cents"
 )
-NUMBER, NAME, UNIT, COPY = (mix(np.array([k], np.uint64))[0] for k in (1001, 1002, 1003, 1004))
+NUMBER, NAME, UNIT, COPY, SHORT = (mix(np.array([k], np.uint64))[0] for k in (1001, 1002, 1003, 1004, 1005))
 _SIGNS = bytes(c for c in range(128) if not chr(c).isalnum())
 _DIGITS = np.zeros(256, bool)
 _DIGITS[48:58] = True
@@ -148,14 +149,26 @@ def _copies(texts: Template, size: int, runs: np.ndarray) -> tuple[np.ndarray, .
     return text, place, runs[begin] ^ COPY, place, n_windows, np.where(plain[begin + size] - plain[begin] >= LITERALS, 1, n_windows)
 
 
+def _short_templates(texts: Template, size: int, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same of all runs of ``size`` template words, each to match a whole short
+    item. The first word may be a name, as a quote can begin with it."""
+    counts = np.diff(texts.first)
+    text = np.repeat(np.arange(len(counts)), counts)[: len(runs)]
+    begin = np.arange(len(runs))
+    plain = np.concatenate([[0], np.cumsum(texts.values == 0)])
+    begin = begin[(begin + size <= texts.first[1:][text]) & (plain[begin + size] - plain[begin + 1] >= LITERALS - 1)]
+    one = np.ones(len(begin), np.int64)
+    return text[begin], begin, runs[begin] ^ SHORT, begin + size, one, one
+
+
 def windows(texts: DataFrame, keys: list[str], bitmap: np.ndarray | None = None, sizes: list[int] | None = None, inside: bool = False) -> DataFrame:
     """The windows of each text, and its runs of exact words.
 
     Returns ``keys``, pos, window, slots (values of the window's words, 0 for
-    plain words and in exact runs), size (0, or the exact words of the run),
-    n_windows of this size in the text, and needed (how many must match). With
-    ``bitmap`` only the windows that it holds. Runs have ``sizes`` words;
-    by default ``COPIED``, or all words of a shorter text.
+    plain words and in exact runs), size (0; the exact words of a run; or, below 0,
+    the template words of a short item), n_windows of this size in the text, and
+    needed (how many must match). With ``bitmap`` only the windows that it holds.
+    Runs have these ``sizes``; by default ``COPIED``, or all words of a shorter text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,11 +184,20 @@ def windows(texts: DataFrame, keys: list[str], bitmap: np.ndarray | None = None,
                     runs = extend(runs, read.words, size)
                     if sizes is None or size in sizes:
                         parts.append((size, _copies(read, size, runs)))
+                runs, whole = read.kinds, sizes is None or inside
+                for size in range(1, WINDOW):
+                    runs = extend(runs, read.kinds, size)
+                    if size > LITERALS and (whole or -size in sizes):
+                        parts.append((-size, _short_templates(read, size, runs)))
                 padded = np.concatenate([read.values, np.zeros(WINDOW, np.uint64)])
                 for size, part in parts:
                     text, begin, found, end, n_windows, needed = part
                     keep = np.ones(len(found), bool)
-                    if size and sizes is None:
+                    if size < 0 and whole:
+                        keep = np.diff(read.first)[text] == -size
+                    if 0 < size < LITERALS:
+                        keep = np.diff(read.first_word)[text] == size
+                    elif size > 0 and sizes is None:
                         keep = np.minimum(np.diff(read.first_word), COPIED)[text] == size
                     if bitmap is not None:
                         spot = found >> np.uint64(64 - BITMAP_BITS)
@@ -230,9 +252,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (values of the item that became others: 0 for a verbatim copy).
 
     Null, empty and blank texts match nothing. ``COPIED`` exact words in a row, or
-    a whole shorter item, match anywhere in a text; an item of one word is thus in
-    every text with that word. With other values, items shorter than ``WINDOW``
-    words match only texts that equal their template. Items with equal texts are
+    a whole shorter item, match anywhere in a text, also with other values if the
+    item has over ``LITERALS`` words. Items of fewer than ``LITERALS`` words match only
+    texts that hold nothing else. Items with equal texts are
     reported as the one with the least id. Repeated documents give equal rows
     once. Rows with a null item_id are ignored.
     """
@@ -240,7 +262,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # a quote, a bracket or a word before the item can put its first word inside a sentence
     within = windows(items, ["item_id"], sizes=[], inside=True).withColumn("inside", F.lit(True))
     items = stage_table(windows(items, ["item_id"]).withColumn("inside", F.lit(False)).unionByName(within), "benchmark-windows")
-    sizes = [r["size"] for r in items.where("size > 0").select("size").distinct().collect()]
+    sizes = [r["size"] for r in items.where("size <> 0").select("size").distinct().collect()]
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     hits = stage_table(windows(keyed, ["doc_id", "text_key"], window_bitmap(items), sizes).drop("size", "n_windows", "needed").distinct(), "window-hits")
     theirs = items.select("item_id", "inside", "size", "window", F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"), "n_windows", "needed")

@@ -115,6 +115,14 @@ def test_copied_items_are_found_inside_texts(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(100 + k, k // 3) for k in range(12)} | {(112, 3)}
 
 
+def test_short_items(spark):
+    bench = spark.createDataFrame([(1, "Paris"), (2, "what is 13 plus 9 today?"), (3, "What is the capital of France?")], "item_id long, text string")
+    texts = ["We flew to Paris in May.", "Paris", f"{_prose(1)} and what is 13 plus 9 today? {_prose(2)}", f"{_prose(3)} and what is 4 plus 50 today? {_prose(4)}"]
+    texts += [f'{_prose(5)} asked "What is the capital of Spain?" {_prose(6)}', "what is it today", "what is the capital of a firm"]
+    found = decontamination.contaminated(_docs(spark, [*enumerate(texts, 100), *ODD]), bench).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_changed"]) for r in found} == {(101, 1, 0), (102, 2, 0), (103, 2, 2), (104, 3, 1)}
+
+
 def test_personal_data_equals_plain_patterns(spark):
     texts = ["a@b.co_x@d.com \U0001f600 a@b.c.", "1.2.3.4.5.6.7.8 and 300.1.1.1", "4111 1111 1111 1111 or +49 (30) 1234-5678", "9" * 20_000]
     docs = _docs(spark, [*enumerate(texts, 20), *ODD])
