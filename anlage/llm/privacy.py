@@ -27,6 +27,8 @@ SUPPORT = 3
 #: with many matches grows with their number and not with its square.
 BLOCK = 128
 CHUNK = 4096
+#: Texts are looked up in 2 ** KEY_BITS bits, at most 262,144 rows, before they are shuffled.
+KEY_BITS = 24
 
 # The patterns take whole runs at once and begin only where a run begins or the
 # last match ended, so long runs of digits or letters cost linear time.
@@ -154,18 +156,30 @@ def personal_data(docs: DataFrame) -> DataFrame:
     )
     # texts with identifiers are kept to read the words around these
     rows = stage_table(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "identifiers")
-    telling = _telling_words(docs.select("doc_id", text.alias("text")), rows)
+    telling = stage_table(_telling_words(docs.select("doc_id", text.alias("text")), rows), "telling-words")
 
     # the forms in which telling words stand in a text make a pattern for their places
     at = docs["doc_id"].eqNullSafe(telling["_id"]) & (F.xxhash64(text) == telling["_key"])
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("forms", "|"), F.lit(r")(?!\p{L})"))
-    terms = docs.join(telling, at).select("_id", "_key", "text", pattern.alias("pattern")).dropDuplicates(["_id", "_key"])
+    terms = _possible(docs, F.xxhash64(text), telling.select("_key")).join(telling, at).select("_id", "_key", "text", pattern.alias("pattern")).dropDuplicates(["_id", "_key"])
     terms = terms.select("_id", "_key", _matches(F.col("text"), F.col("pattern")).alias("terms"))
     at = rows["doc_id"].eqNullSafe(terms["_id"]) & (rows["text_key"] == terms["_key"])
     every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(_with_terms(F.col("spans"), F.col("terms")))
     return rows.join(terms, at, "left").select("doc_id", "text_key", every.alias("spans"))
 
 
+def _possible(texts: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``key`` may be in the one column of ``keys``:
+    all that are, and few others as long as the bits are mostly unset. It spares a
+    join the shuffle of whole texts that have no partner."""
+    spot = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - KEY_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
+    bits = keys.groupBy(F.shiftright(spot, 6).alias("_spots")).agg(F.bit_or(bit).alias("_bits"))
+    spot = F.shiftrightunsigned(key, 64 - KEY_BITS)
+    found = texts.join(F.broadcast(bits), F.shiftright(spot, 6) == F.col("_spots"))
+    return found.where(F.getbit("_bits", (spot % 64).cast("int")) == 1).select(*(texts[c] for c in texts.columns))
+
+
 def _with_terms(spans: Column, terms: Column) -> Column:
     """``spans`` and those of ``terms`` that overlap none of them, sorted."""
     terms = F.transform(terms, lambda w: F.struct(w["begin"].alias("begin"), F.lit(4).alias("kind"), w["end"].alias("end"), w["value"].alias("value")))
@@ -217,7 +231,9 @@ def _telling_words(docs: DataFrame, rows: DataFrame) -> DataFrame:
         return F.log(n_both * total / (F.col("n_word") * F.col("n_entity"))) >= DISCLOSURE * F.log(total / F.col("n_entity"))
 
     judged = holders.join(by_entity, "entity", "left_semi").select("text_key").distinct()
-    near = _words_near(rows.where("text is not null").join(judged, "text_key", "left_semi"), by_entity)
+    judged = stage_table(judged, "judged-texts")
+    texts = _possible(rows.where("text is not null"), F.col("text_key"), judged).join(judged, "text_key", "left_semi")
+    near = _words_near(texts, by_entity)
     # at most all texts of the rarer one hold both: pairs that fail even so need no count
     pairs = near.join(by_word, "word").where(telling(F.least("n_word", "n_entity")) & (F.col("n_word") >= SUPPORT))
     pairs = stage_table(pairs, "word-candidates")
