@@ -15,6 +15,7 @@ from anlage.operators import audits, grains, observations, reports, samples, sum
 from anlage.operators import anatomy, evidence
 from anlage.operators.anatomy import ancestor_closure, anatomy_rollup
 from anlage.operators.changes import late_change_records as _late
+from anlage.operators.changes import preceding_table_changes as _preceding
 from anlage.operators import images
 from anlage.operators.observations import restrict
 from anlage.operators.scores import sample_scores
@@ -229,6 +230,11 @@ def late_change_records(spark: SparkSession, root: str) -> DataFrame:
     return _late(read_table(spark, root, "assay_changes"))
 
 
+def preceding_table_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change with the latest earlier change of its assay in another table."""
+    return _preceding(read_table(spark, root, "assay_changes"))
+
+
 def marker_pair_shared_structures(spark: SparkSession, root: str) -> DataFrame:
     return reports.marker_pair_shared_structures(_scores(spark, root))
 

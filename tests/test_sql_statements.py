@@ -56,6 +56,7 @@ PAIRS = {
     "source_orphan_audit": (reports.source_orphan_audit, audits.SOURCE_ORPHAN_AUDIT_SQL),
     "age_bound_anomalies": (reports.age_bound_anomalies, audits.AGE_BOUND_ANOMALIES_SQL),
     "late_change_records": (reports.late_change_records, changes.LATE_CHANGE_RECORDS_SQL),
+    "preceding_table_changes": (reports.preceding_table_changes, changes.PRECEDING_TABLE_CHANGES_SQL),
     "expression_cache_full_rebuild": (maintenance.expression_cache_full_rebuild, summary_sql()),
     "expression_cache_publish_guarded": (maintenance.expression_cache_publish_guarded, summary_sql()),
     "source_snapshot_load": (maintenance.source_snapshot_load, snapshot.SOURCE_SNAPSHOT_LOAD_SQL),
