@@ -74,9 +74,9 @@ FROM bib_refs r LEFT JOIN cited c ON c._refs_key = r._refs_key
 
 
 def reload_citations(refs: DataFrame, src: Sources, target: str) -> VersionedTable:
-    """Rebuild the citation table at ``target``."""
+    """Rebuild the citation table at ``target``; without publications it stays as it is."""
     table = VersionedTable(src.spark, target, CITATION_DDL)
-    table.publish(citation_rows(refs, src), allow_empty=True)
+    table.publish(citation_rows(refs, src))
     return table
 
 
