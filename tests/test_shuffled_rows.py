@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 import re
 
+from anlage.operators.evidence import outvoted_samples
 from anlage.operators.scores import sample_scores
 from anlage.operators.summary import summary_without_keys
 from tests.golden import golden_sources
@@ -31,3 +32,13 @@ def test_observations_are_shuffled_without_what_their_specimen_tells(spark):
 def test_scores_of_specimens_are_shuffled_by_specimen_alone(spark):
     dealt = _dealt(sample_scores(golden_sources(spark)))
     assert not any("_specimen_key" in keys and "_emapa_term_key" in keys for keys in dealt)
+
+
+def test_votes_are_counted_where_the_gene_and_structure_are(spark):
+    s = spark.createDataFrame(
+        [(1, 5, 20, i, None, float(low), float(high), seen, 1) for i, (low, high, seen) in enumerate([(1, 3, 1), (3, 4, 0), (2, 3, 0), (5, 6, 1), (4, 4, 1)])],
+        "_marker_key long, _emapa_term_key long, _stage_key long, _specimen_key long, _gellane_key long, agemin double, agemax double, expressed int, isforgxd int",
+    )
+    found = outvoted_samples(s)
+    assert len(_dealt(found)) == 1
+    assert {(r._specimen_key, r.positive, r.agreeing, r.opposing) for r in found.collect()} == {(0, 1, 0, 2), (1, 0, 1, 2), (4, 1, 0, 1)}
