@@ -79,19 +79,11 @@ FROM s GROUP BY _marker_key, _stage_key
 
 def structure_stage_gene_counts(s: DataFrame) -> DataFrame:
     """Per structure and stage: genes tested and genes found expressed."""
-    groups = s.select("_emapa_term_key", "_stage_key").distinct()
-    genes = _distinct_members(s, ["_emapa_term_key", "_stage_key"], "_marker_key")
-    joined = groups.join(
-        genes,
-        (groups["_emapa_term_key"].eqNullSafe(genes["_emapa_term_key"]))
-        & (groups["_stage_key"].eqNullSafe(genes["_stage_key"])),
-        "left",
-    )
-    return joined.select(
-        groups["_emapa_term_key"],
-        groups["_stage_key"],
-        F.coalesce(genes["members"], F.lit(0)).cast("long").alias("genes"),
-        F.coalesce(genes["expressed_members"], F.lit(0)).cast("long").alias("expressed_genes"),
+    per_gene = s.groupBy("_emapa_term_key", "_stage_key", "_marker_key").agg(F.max("expressed").alias("_any"))
+    # rows without a gene count none, but their group still appears
+    return per_gene.groupBy("_emapa_term_key", "_stage_key").agg(
+        F.count("_marker_key").alias("genes"),
+        _count_if((F.col("_any") == 1) & F.col("_marker_key").isNotNull()).alias("expressed_genes"),
     )
 
 

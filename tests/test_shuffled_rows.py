@@ -5,11 +5,12 @@ All rows are made up for the tests.
 
 import re
 
+from anlage.operators import reports
 from anlage.operators.evidence import outvoted_samples
 from anlage.operators.scores import sample_scores
 from anlage.operators.summary import summary_without_keys
 from tests.golden import golden_sources
-from tests.test_anatomy_shuffles import _dealt
+from tests.test_anatomy_shuffles import _dealt, _scores
 
 
 def _plan(df) -> str:
@@ -42,3 +43,20 @@ def test_votes_are_counted_where_the_gene_and_structure_are(spark):
     found = outvoted_samples(s)
     assert len(_dealt(found)) == 1
     assert {(r._specimen_key, r.positive, r.agreeing, r.opposing) for r in found.collect()} == {(0, 1, 0, 2), (1, 0, 1, 2), (4, 1, 0, 1)}
+
+
+def _read_once(df) -> bool:
+    return _plan(df).count("Scan ExistingRDD") == 1
+
+
+def test_genes_per_structure_are_counted_in_one_pass(spark):
+    rows, s = _scores(spark)
+    counts = reports.structure_stage_gene_counts(s)
+    assert _read_once(counts)
+    genes = {(r[1], r[2]): (set(), set()) for r in rows}
+    for gene, place, stage, _, _, expressed, _ in rows:
+        if gene is not None:
+            genes[place, stage][0].add(gene)
+            if expressed:
+                genes[place, stage][1].add(gene)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in counts.collect()} == {k: (len(a), len(b)) for k, (a, b) in genes.items()}
