@@ -339,16 +339,11 @@ FROM s GROUP BY strength
 
 def recombinase_structure_activity(s: DataFrame) -> DataFrame:
     """Per structure: recombinase rows, those active, and their assays."""
-    rows = s.where(F.col("isrecombinase") == 1)
-    assays = _distinct_members(rows, ["_emapa_term_key"], "_assay_key").select(
-        "_emapa_term_key", F.col("members").alias("assays")
+    per_assay = s.where(F.col("isrecombinase") == 1).groupBy("_emapa_term_key", "_assay_key").agg(
+        F.count(F.lit(1)).alias("_rows"), _count_if(F.col("expressed") == 1).alias("_active")
     )
-    counts = rows.groupBy("_emapa_term_key").agg(
-        F.count(F.lit(1)).alias("rows"), _count_if(F.col("expressed") == 1).alias("active_rows")
-    )
-    joined = counts.join(assays, counts["_emapa_term_key"].eqNullSafe(assays["_emapa_term_key"]), "left")
-    return joined.select(
-        counts["_emapa_term_key"], "rows", "active_rows", F.coalesce("assays", F.lit(0)).cast("long").alias("assays")
+    return per_assay.groupBy("_emapa_term_key").agg(
+        F.sum("_rows").alias("rows"), F.sum("_active").alias("active_rows"), F.count("_assay_key").alias("assays")
     )
 
 

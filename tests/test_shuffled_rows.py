@@ -60,3 +60,13 @@ def test_genes_per_structure_are_counted_in_one_pass(spark):
             if expressed:
                 genes[place, stage][1].add(gene)
     assert {(r[0], r[1]): (r[2], r[3]) for r in counts.collect()} == {k: (len(a), len(b)) for k, (a, b) in genes.items()}
+
+
+def test_recombinase_activity_is_counted_in_one_pass(spark):
+    s = spark.createDataFrame(
+        [(5, 1, 1, 1), (5, 1, 0, 1), (5, 2, 0, 1), (None, 2, 1, 1), (6, 3, 1, 0)],
+        "_emapa_term_key long, _assay_key long, expressed int, isrecombinase int",
+    )
+    counts = reports.recombinase_structure_activity(s)
+    assert _read_once(counts)
+    assert {tuple(r) for r in counts.collect()} == {(5, 3, 1, 2), (None, 1, 1, 1)}
