@@ -524,10 +524,11 @@ WHERE a._assay_key NOT IN (SELECT _assay_key FROM s WHERE _assay_key IS NOT NULL
 
 def genotype_expression_summary(s: DataFrame) -> DataFrame:
     """Per genotype: samples, samples with expression, rows."""
-    samples = _sample_counts(s, ["_genotype_key"])
-    rows = s.groupBy("_genotype_key").agg(F.count(F.lit(1)).alias("rows"))
-    return samples.join(rows, samples["_genotype_key"].eqNullSafe(rows["_genotype_key"])).select(
-        samples["_genotype_key"], "samples", "expressed_samples", "rows"
+    per_sample = s.groupBy("_genotype_key", *SAMPLE).agg(F.max("expressed").alias("_any"), F.count(F.lit(1)).alias("_rows"))
+    return per_sample.groupBy("_genotype_key").agg(
+        F.count(F.lit(1)).alias("samples"),
+        _count_if(F.col("_any") == 1).alias("expressed_samples"),
+        F.sum("_rows").alias("rows"),
     )
 
 

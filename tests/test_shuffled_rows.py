@@ -62,6 +62,16 @@ def test_genes_per_structure_are_counted_in_one_pass(spark):
     assert {(r[0], r[1]): (r[2], r[3]) for r in counts.collect()} == {k: (len(a), len(b)) for k, (a, b) in genes.items()}
 
 
+def test_samples_per_genotype_are_counted_in_one_pass(spark):
+    s = spark.createDataFrame(
+        [(1, 1, None, 1), (1, 1, None, 0), (1, None, 1, 0), (None, 2, None, 0), (None, 2, None, 0)],
+        "_genotype_key long, _specimen_key long, _gellane_key long, expressed int",
+    )
+    counts = reports.genotype_expression_summary(s)
+    assert _read_once(counts)
+    assert {tuple(r) for r in counts.collect()} == {(1, 2, 1, 3), (None, 1, 0, 2)}
+
+
 def test_recombinase_activity_is_counted_in_one_pass(spark):
     s = spark.createDataFrame(
         [(5, 1, 1, 1), (5, 1, 0, 1), (5, 2, 0, 1), (None, 2, 1, 1), (6, 3, 1, 0)],
