@@ -6,6 +6,7 @@ All rows are made up for the tests.
 import re
 
 from anlage.operators.observations import of_assays
+from anlage.operators.refresh import rebuild_refresh_differences
 from anlage.operators.summary import summary_without_keys
 from tests.golden import golden_sources
 from tests.test_anatomy_shuffles import _dealt
@@ -24,3 +25,7 @@ def test_notes_are_not_shuffled_to_look_up_a_specimen(spark):
     plan = summary_without_keys(golden_sources(spark))._jdf.queryExecution().executedPlan().toString()
     moved = re.findall(r"Exchange hashpartitioning\(_specimen_key[^\n]*\n([^\n]*)", plan)
     assert moved and not any("resultnote#" in columns for columns in moved)
+
+
+def test_rebuild_and_refresh_are_compared_where_the_rows_are(spark):
+    assert not any("resultnote" in keys for keys in _dealt(rebuild_refresh_differences(golden_sources(spark))))
