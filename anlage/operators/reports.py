@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anlage.functions.columns import assay_bucket
+from anlage.operators.grains import BUCKET
 from anlage.operators.sql import over_summary
 from anlage.rules import DEFAULT_RULES, Rules
 from anlage.sources.catalog import Sources
@@ -21,9 +22,15 @@ from anlage.sources.catalog import Sources
 SAMPLE = ["_specimen_key", "_gellane_key"]
 
 
+def _sample(s: DataFrame) -> list[str]:
+    """What tells samples apart. Rows that come partitioned by ``_bucket`` name it too, as a
+    sample is in one bucket: its rows are then grouped where they are."""
+    return [c for c in (BUCKET, *SAMPLE) if c != BUCKET or c in s.columns]
+
+
 def _sample_counts(s: DataFrame, group: list[str]) -> DataFrame:
     """Per group: distinct samples with a row, and those with an expressed row."""
-    per_sample = s.groupBy(*group, *SAMPLE).agg(F.max("expressed").alias("_any"))
+    per_sample = s.groupBy(*group, *_sample(s)).agg(F.max("expressed").alias("_any"))
     return per_sample.groupBy(*group).agg(
         F.count(F.lit(1)).alias("samples"),
         F.sum(F.when(F.col("_any") == 1, 1).otherwise(0)).cast("long").alias("expressed_samples"),
@@ -279,7 +286,7 @@ FROM s GROUP BY _marker_key
 def expression_conflicts(s: DataFrame) -> DataFrame:
     """Gene, structure, stage combinations with both expressed and
     non-expressed rows, counting the samples on each side."""
-    per_sample = s.groupBy("_marker_key", "_emapa_term_key", "_stage_key", *SAMPLE).agg(
+    per_sample = s.groupBy("_marker_key", "_emapa_term_key", "_stage_key", *_sample(s)).agg(
         F.max("expressed").alias("_pos"), F.min("expressed").alias("_neg")
     )
     return (
@@ -524,7 +531,7 @@ WHERE a._assay_key NOT IN (SELECT _assay_key FROM s WHERE _assay_key IS NOT NULL
 
 def genotype_expression_summary(s: DataFrame) -> DataFrame:
     """Per genotype: samples, samples with expression, rows."""
-    per_sample = s.groupBy("_genotype_key", *SAMPLE).agg(F.max("expressed").alias("_any"), F.count(F.lit(1)).alias("_rows"))
+    per_sample = s.groupBy("_genotype_key", *_sample(s)).agg(F.max("expressed").alias("_any"), F.count(F.lit(1)).alias("_rows"))
     return per_sample.groupBy("_genotype_key").agg(
         F.count(F.lit(1)).alias("samples"),
         _count_if(F.col("_any") == 1).alias("expressed_samples"),

@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 import re
 
+from anlage.operators import reports
 from anlage.operators.observations import of_assays
 from anlage.operators.refresh import rebuild_refresh_differences
 from anlage.operators.summary import summary_without_keys
@@ -27,5 +28,12 @@ def test_notes_are_not_shuffled_to_look_up_a_specimen(spark):
     assert moved and not any("resultnote#" in columns for columns in moved)
 
 
+def test_samples_in_conflict_are_grouped_where_they_are(spark):
+    rows = summary_without_keys(golden_sources(spark))
+    found = reports.expression_conflicts(rows)
+    assert not any("_gellane_key" in keys and "_emapa_term_key" in keys for keys in _dealt(found))
+    assert sorted(found.collect()) == sorted(reports.expression_conflicts(rows.drop("_bucket")).collect())
+
+
 def test_rebuild_and_refresh_are_compared_where_the_rows_are(spark):
     assert not any("resultnote" in keys for keys in _dealt(rebuild_refresh_differences(golden_sources(spark))))
